@@ -107,3 +107,19 @@ def encode_payload(spark: SparkSession, folder: str) -> DataFrame:
 def publish_readings(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """The messages `sources.topic.publish_readings` writes: one per reading_log row."""
     return readings_as_messages(read_table(spark, folder, "reading_log"), topic)
+
+
+# Reference SQL (DuckDB) for the queries that need no payload parsing.
+
+REPEATED_POSITIONS_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies
+FROM weather_messages GROUP BY topic, "partition", "offset" HAVING count(*) > 1
+"""
+
+RETRIED_PAYLOADS_SQL = """
+SELECT topic, "partition", value, min("offset") AS first_offset, max("offset") AS last_offset,
+       count(*) AS offsets
+FROM (SELECT DISTINCT topic, "partition", "offset", value FROM weather_messages
+      WHERE value IS NOT NULL AND octet_length(value) > 0)
+GROUP BY topic, "partition", value HAVING count(*) > 1
+"""

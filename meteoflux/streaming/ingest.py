@@ -33,10 +33,12 @@ from meteoflux.operators.metrics import averages_from_state, city_state, merge_s
 from meteoflux.operators.ranges import drop_seen, merge_ranges, to_ranges
 from meteoflux.schemas import POSITION
 from meteoflux.sources.topic import read_topic_files
-from meteoflux.streaming.store import Commit, TelemetryStore, open_store, utc_now_text
+from meteoflux.operators.views import global_average
+from meteoflux.streaming.store import (Commit, TelemetryStore, newest_rows, open_store,
+                                       utc_now_text)
 
 # Stages after which `on_stage` is called, in order.
-STAGES = ("readings", "alerts", "quarantine", "metrics", "seen", "commit")
+STAGES = ("readings", "alerts", "quarantine", "metrics", "serving", "seen", "commit")
 
 
 @dataclass
@@ -82,7 +84,9 @@ class IngestJob:
                    batch_readings=n_read, batch_alerts=n_alert, batch_rejected=n_rej,
                    total_readings=prev.total_readings + n_read,
                    total_alerts=prev.total_alerts + n_alert,
-                   state_path=prev.state_path, metrics_path=prev.metrics_path)
+                   state_path=prev.state_path, metrics_path=prev.metrics_path,
+                   latest_readings_path=prev.latest_readings_path,
+                   latest_alerts_path=prev.latest_alerts_path)
         seed = store.commits()[min(store.commits())]
         base_reading_id, base_alert_id = seed.last_reading_id, seed.last_alert_id
 
@@ -118,6 +122,9 @@ class IngestJob:
             if n_alert:
                 c.last_alert_id = max(prev.last_alert_id, _max_id(spark, c.alerts_path))
             c.last_reading_id = max(prev.last_reading_id, _max_id(spark, c.readings_path))
+        if n_read:
+            self._refresh_serving(c, batch_id, attempt, prev)
+            self._stage("serving", batch_id)
         seen = merge_ranges(store.seen().unionByName(to_ranges(fresh.select(*POSITION))))
         c.seen_path = store.new_path("seen", batch_id, attempt)
         seen.coalesce(1).write.parquet(c.seen_path)
@@ -129,6 +136,36 @@ class IngestJob:
             self.on_commit(store, batch_id)
 
 
+    def _refresh_serving(self, c: Commit, batch_id: int, attempt: str, prev: Commit) -> None:
+        """Serving views and figures as of this batch, from small inputs only.
+
+        The logs only grow, so the newest N rows overall are the newest N of the previous
+        newest N plus this batch; the figures come from the commit totals and the
+        metrics snapshot (one row per city).
+        """
+        store, spark = self.store, self.store.spark
+        cols_r = ["id", "city", "temperature", "timestamp"]
+        latest = newest_rows(store.latest_readings(prev.batch_id).unionByName(
+            spark.read.parquet(c.readings_path).select(*cols_r)), store.keep_readings)
+        c.latest_readings_path = store.new_path("latest_readings", batch_id, attempt)
+        latest.coalesce(1).write.parquet(c.latest_readings_path)
+        if c.alerts_path:
+            cols_a = ["id", "city", "temperature", "alert_type", "timestamp"]
+            latest_a = newest_rows(store.latest_alerts(prev.batch_id).unionByName(
+                spark.read.parquet(c.alerts_path).select(*cols_a)), store.keep_alerts)
+            c.latest_alerts_path = store.new_path("latest_alerts", batch_id, attempt)
+            latest_a.coalesce(1).write.parquet(c.latest_alerts_path)
+        avg = global_average(spark.read.parquet(c.metrics_path))
+        active = min(c.total_alerts, store.keep_alerts)
+        kpi = avg.select(F.lit(batch_id).cast("long").alias("batch_id"),
+                         F.lit(utc_now_text()).cast("timestamp_ntz").alias("refreshed_at"),
+                         F.lit(c.total_readings).cast("long").alias("total_readings"),
+                         "global_average", F.lit(active).cast("long").alias("active_alerts"),
+                         F.lit(active > 0).alias("has_alerts"))
+        c.kpis_path = store.new_path("kpis", batch_id, attempt)
+        kpi.coalesce(1).write.parquet(c.kpis_path)
+
+
 def _max_id(spark: SparkSession, path: str) -> int:
     return int(spark.read.parquet(path).agg(F.max("id")).first()[0])
 

@@ -5,6 +5,8 @@ Layout under `root`:
   state/                            per-city (sum, count) after each batch
   metrics/                          metrics snapshot after each batch with readings
   seen/                             offset ranges of all positions applied so far
+  latest_readings/, latest_alerts/  newest rows of the logs, kept for serving
+  kpis/                             the serving figures after each batch
   commits/                          one record per committed batch
   checkpoint/                       the streaming query's offsets
 
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteoflux import schemas
+from meteoflux.config import LATEST_ALERTS_N, LATEST_READINGS_N
 
 COMMIT = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -45,12 +48,24 @@ COMMIT = T.StructType([
     T.StructField("state_path", T.StringType()),
     T.StructField("metrics_path", T.StringType()),
     T.StructField("seen_path", T.StringType()),
+    T.StructField("latest_readings_path", T.StringType()),
+    T.StructField("latest_alerts_path", T.StringType()),
+    T.StructField("kpis_path", T.StringType()),
     T.StructField("reading_log_path", T.StringType()),
     T.StructField("alert_log_path", T.StringType()),
 ])
 
 SEED_BATCH = -1
 
+KPI_ROW = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("refreshed_at", T.TimestampNTZType()),
+    T.StructField("total_readings", T.LongType()),
+    T.StructField("global_average", T.DoubleType()),
+    T.StructField("active_alerts", T.LongType()),
+    T.StructField("has_alerts", T.BooleanType()),
+])
+
 
 @dataclass
 class Commit:
@@ -70,10 +85,18 @@ class Commit:
     state_path: str | None = None
     metrics_path: str | None = None
     seen_path: str | None = None
+    latest_readings_path: str | None = None
+    latest_alerts_path: str | None = None
+    kpis_path: str | None = None
     reading_log_path: str | None = None
     alert_log_path: str | None = None
 
 
+def newest_rows(df: DataFrame, n: int) -> DataFrame:
+    """The `n` newest rows by (timestamp, id), a global top-k."""
+    return df.orderBy(F.col("timestamp").desc(), F.col("id").desc()).limit(n)
+
+
 def utc_now_text() -> str:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
 
@@ -82,6 +105,8 @@ def utc_now_text() -> str:
 class TelemetryStore:
     spark: SparkSession
     root: str
+    keep_readings: int = LATEST_READINGS_N
+    keep_alerts: int = LATEST_ALERTS_N
     _commits: dict = field(default_factory=dict)
 
     # ----- paths -------------------------------------------------------------------
@@ -148,10 +173,15 @@ class TelemetryStore:
         city_state(readings).coalesce(1).write.parquet(state_path)
         seen_path = self.new_path("seen", SEED_BATCH, attempt)
         spark.createDataFrame([], schemas.SEEN_RANGES).coalesce(1).write.parquet(seen_path)
+        latest_r = self.new_path("latest_readings", SEED_BATCH, attempt)
+        newest_rows(readings, self.keep_readings).coalesce(1).write.parquet(latest_r)
+        latest_a = self.new_path("latest_alerts", SEED_BATCH, attempt)
+        newest_rows(alerts, self.keep_alerts).coalesce(1).write.parquet(latest_a)
         c = Commit(batch_id=SEED_BATCH, attempt=attempt, committed_at=utc_now_text(),
                    last_reading_id=int(r[0] or 0), last_alert_id=int(a[0] or 0),
                    total_readings=int(r[1]), total_alerts=int(a[1]),
                    state_path=state_path, seen_path=seen_path,
+                   latest_readings_path=latest_r, latest_alerts_path=latest_a,
                    reading_log_path=reading_log_path, alert_log_path=alert_log_path)
         self.write_commit(c)
         return c
@@ -206,6 +236,18 @@ class TelemetryStore:
             return self.spark.createDataFrame([], schemas.CITY_METRICS)
         return self.spark.read.schema(schemas.CITY_METRICS).parquet(c.metrics_path)
 
+    def latest_readings(self, upto: int | None = None) -> DataFrame:
+        """The newest `keep_readings` rows of the logical reading log."""
+        return self.spark.read.schema(schemas.READING_LOG).parquet(
+            self._as_of(upto).latest_readings_path)
+
+    def latest_alerts(self, upto: int | None = None) -> DataFrame:
+        return self.spark.read.schema(schemas.ALERT_LOG).parquet(self._as_of(upto).latest_alerts_path)
+
+    def kpis(self) -> DataFrame:
+        """The serving figures written after every committed batch, one row each."""
+        return self._appended("kpis_path", KPI_ROW)
+
     def batch_totals(self) -> DataFrame:
         """Sums of the per-batch counts over all committed batches (one row)."""
         rows = [(c.batch_readings, c.batch_alerts, c.batch_rejected)
@@ -220,3 +262,48 @@ def open_store(spark: SparkSession, root: str) -> TelemetryStore:
     store = TelemetryStore(spark, root.rstrip("/"))
     store.load_commits()
     return store
+
+
+@dataclass
+class SnapshotTable:
+    """A table replaced whole, version by version; readers see one whole version.
+
+    Each version is written to its own folder, then a small pointer record names it.
+    The newest pointer wins. Version 0 may name an existing table in place.
+    """
+    spark: SparkSession
+    root: str
+    schema: T.StructType
+
+    def _pointers(self) -> list:
+        try:
+            rows = (self.spark.read.schema("version long, path string, written_at string")
+                    .option("recursiveFileLookup", "true").json(f"{self.root}/pointers").collect())
+        except Exception as e:
+            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+                return []
+            raise
+        return sorted((r["version"], r["written_at"], r["path"]) for r in rows)
+
+    def _point(self, version: int, path: str) -> None:
+        self.spark.createDataFrame([(version, path, utc_now_text())],
+                                   "version long, path string, written_at string") \
+            .coalesce(1).write.json(f"{self.root}/pointers/v={version}-{uuid.uuid4().hex}")
+
+    def start_from(self, path: str) -> None:
+        """Make an existing table version 0, unless versions exist already."""
+        if not self._pointers():
+            self._point(0, path)
+
+    def replace(self, df: DataFrame) -> int:
+        version = (self._pointers()[-1][0] + 1) if self._pointers() else 0
+        path = f"{self.root}/versions/v={version}-{uuid.uuid4().hex}"
+        df.select(*self.schema.fieldNames()).coalesce(1).write.parquet(path)
+        self._point(version, path)
+        return version
+
+    def read(self) -> DataFrame:
+        ptrs = self._pointers()
+        if not ptrs:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.parquet(ptrs[-1][2]).select(*self.schema.fieldNames())
