@@ -50,9 +50,28 @@ def one_per_position(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(POSITION)
 
 
+def scan_is_narrow(messages: DataFrame) -> bool:
+    """Whether the input has fewer splits than the cluster has task slots.
+
+    Planning only, nothing runs. Files of one row group cannot be split, so a few
+    large files would otherwise decode in a few tasks.
+    """
+    spark = messages.sparkSession
+    return messages.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
+
+
 def judged_positions(messages: DataFrame, columns: list[str], **kw) -> DataFrame:
-    """Decoded messages, one row per position, reduced to `columns` before the dedupe."""
+    """Decoded messages, one row per position, with `columns`.
+
+    The position dedupe needs one shuffle either way. On an input of many splits the
+    messages are decoded first, so only the narrow decoded columns are shuffled; on an
+    input of few splits the raw rows are shuffled first and decoded after the shuffle,
+    in parallel. Copies of a position are identical, so the rows are the same.
+    """
     cols = list(dict.fromkeys(POSITION + columns))
+    if scan_is_narrow(messages):
+        raw = one_per_position(messages.select(*POSITION, "timestamp", "value"))
+        return decode_messages(raw, **kw).select(*cols)
     return one_per_position(decode_messages(messages, **kw).select(*cols))
 
 

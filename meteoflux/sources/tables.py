@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from meteoflux import schemas
+from meteoflux.operators.literals import empty_frame
 
 
 def table_path(folder: str, name: str) -> str:
@@ -51,7 +52,7 @@ def read_or_empty(spark: SparkSession, folder: str, name: str,
         df = spark.read.parquet(table_path(folder, name))
     except AnalysisException as e:
         if _is_missing_path(e):
-            return spark.createDataFrame([], declared)
+            return empty_frame(spark, declared)
         raise
     return check_schema(df, declared, name)
 

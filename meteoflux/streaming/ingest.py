@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflux.config import FREEZE_BELOW, HEAT_ABOVE, MAX_CITY_LENGTH
-from meteoflux.operators.ids import assign_ids
-from meteoflux.operators.messages import decode_messages, one_per_position
+from meteoflux.operators.ids import assign_ids, position_id
+from meteoflux.operators.messages import decode_messages, one_per_position, scan_is_narrow
 from meteoflux.operators.metrics import averages_from_state, city_state, merge_states, stamp
 from meteoflux.operators.ranges import drop_seen, merge_ranges, to_ranges
 from meteoflux.schemas import POSITION
@@ -60,9 +60,16 @@ class IngestJob:
         if store.is_committed(batch_id):
             return
         prev = store.last_commit()
-        decoded = decode_messages(messages, self.high, self.low, self.max_city_length).select(
-            *POSITION, "value", "city", "stored", "event_time", "reason", "accepted", "alert_type")
-        fresh = drop_seen(one_per_position(decoded), store.seen())
+        # Message bytes are kept for rejected rows only, which go to the quarantine.
+        cols = [*POSITION, "city", "stored", "event_time", "reason", "accepted", "alert_type",
+                F.when(~F.col("accepted"), F.col("value")).alias("value")]
+        decode = dict(high=self.high, low=self.low, max_city_length=self.max_city_length)
+        if scan_is_narrow(messages):
+            raw = one_per_position(messages.select(*POSITION, "timestamp", "value"))
+            batch = decode_messages(raw, **decode).select(*cols)
+        else:
+            batch = one_per_position(decode_messages(messages, **decode).select(*cols))
+        fresh = drop_seen(batch, store.seen())
         fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self._apply(fresh, batch_id, prev)
@@ -71,9 +78,16 @@ class IngestJob:
 
     def _apply(self, fresh: DataFrame, batch_id: int, prev: Commit) -> None:
         store, spark = self.store, self.store.spark
-        counts = fresh.agg(F.count(F.lit(1)).alias("n"),
-                           F.count_if("accepted").alias("readings"),
-                           F.count_if(F.col("alert_type").isNotNull()).alias("alerts")).first()
+        seed = store.commits()[min(store.commits())]
+        base_reading_id, base_alert_id = seed.last_reading_id, seed.last_alert_id
+        alerting = F.col("alert_type").isNotNull()
+        counts = fresh.agg(
+            F.count(F.lit(1)).alias("n"), F.count_if("accepted").alias("readings"),
+            F.count_if(alerting).alias("alerts"),
+            F.max(F.when(F.col("accepted"), position_id(F.col("partition"), F.col("offset"),
+                                                        base_reading_id))).alias("last_reading_id"),
+            F.max(F.when(alerting, position_id(F.col("partition"), F.col("offset"),
+                                               base_alert_id))).alias("last_alert_id")).first()
         if counts["n"] == 0:
             return
         n_read, n_alert = int(counts["readings"]), int(counts["alerts"])
@@ -87,8 +101,10 @@ class IngestJob:
                    state_path=prev.state_path, metrics_path=prev.metrics_path,
                    latest_readings_path=prev.latest_readings_path,
                    latest_alerts_path=prev.latest_alerts_path)
-        seed = store.commits()[min(store.commits())]
-        base_reading_id, base_alert_id = seed.last_reading_id, seed.last_alert_id
+        if counts["last_reading_id"] is not None:
+            c.last_reading_id = max(prev.last_reading_id, int(counts["last_reading_id"]))
+        if counts["last_alert_id"] is not None:
+            c.last_alert_id = max(prev.last_alert_id, int(counts["last_alert_id"]))
 
         if n_read:
             accepted = fresh.where("accepted").select(
@@ -119,9 +135,6 @@ class IngestJob:
             metrics = stamp(averages_from_state(spark.read.parquet(c.state_path)), utc_now_text())
             metrics.coalesce(1).write.parquet(c.metrics_path)
             self._stage("metrics", batch_id)
-            if n_alert:
-                c.last_alert_id = max(prev.last_alert_id, _max_id(spark, c.alerts_path))
-            c.last_reading_id = max(prev.last_reading_id, _max_id(spark, c.readings_path))
         if n_read:
             self._refresh_serving(c, batch_id, attempt, prev)
             self._stage("serving", batch_id)
@@ -166,10 +179,6 @@ class IngestJob:
         kpi.coalesce(1).write.parquet(c.kpis_path)
 
 
-def _max_id(spark: SparkSession, path: str) -> int:
-    return int(spark.read.parquet(path).agg(F.max("id")).first()[0])
-
-
 def start_ingest(spark: SparkSession, messages: DataFrame, root: str,
                  reading_log_path: str | None, alert_log_path: str | None,
                  available_now: bool = True, processing_time: str = "5 seconds",

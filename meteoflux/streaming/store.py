@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from meteoflux import schemas
 from meteoflux.config import LATEST_ALERTS_N, LATEST_READINGS_N
+from meteoflux.operators.literals import empty_frame, literal_rows
 
 COMMIT = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -57,6 +58,10 @@ COMMIT = T.StructType([
 
 SEED_BATCH = -1
 
+POINTER = T.StructType([T.StructField("version", T.LongType()),
+                        T.StructField("path", T.StringType()),
+                        T.StructField("written_at", T.StringType())])
+
 KPI_ROW = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("refreshed_at", T.TimestampNTZType()),
@@ -147,7 +152,7 @@ class TelemetryStore:
 
     def write_commit(self, c: Commit) -> None:
         path = self.new_path("commits", c.batch_id, c.attempt)
-        self.spark.createDataFrame([tuple(asdict(c).values())], COMMIT).coalesce(1) \
+        literal_rows(self.spark, [tuple(asdict(c).values())], COMMIT) \
             .write.mode("errorifexists").json(path)
         self._commits[c.batch_id] = c
 
@@ -172,7 +177,7 @@ class TelemetryStore:
         state_path = self.new_path("state", SEED_BATCH, attempt)
         city_state(readings).coalesce(1).write.parquet(state_path)
         seen_path = self.new_path("seen", SEED_BATCH, attempt)
-        spark.createDataFrame([], schemas.SEEN_RANGES).coalesce(1).write.parquet(seen_path)
+        empty_frame(spark, schemas.SEEN_RANGES).coalesce(1).write.parquet(seen_path)
         latest_r = self.new_path("latest_readings", SEED_BATCH, attempt)
         newest_rows(readings, self.keep_readings).coalesce(1).write.parquet(latest_r)
         latest_a = self.new_path("latest_alerts", SEED_BATCH, attempt)
@@ -188,7 +193,7 @@ class TelemetryStore:
 
     def _base(self, path: str | None, schema: T.StructType) -> DataFrame:
         if path is None:
-            return self.spark.createDataFrame([], schema)
+            return empty_frame(self.spark, schema)
         return self.spark.read.parquet(path).select(*schema.fieldNames())
 
     # ----- committed reads -----------------------------------------------------------
@@ -196,7 +201,7 @@ class TelemetryStore:
         paths = [getattr(c, attr) for b, c in sorted(self._commits.items())
                  if getattr(c, attr) and (upto is None or b <= upto)]
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _as_of(self, upto: int | None) -> Commit:
@@ -233,7 +238,7 @@ class TelemetryStore:
     def metrics(self, upto: int | None = None) -> DataFrame:
         c = self._as_of(upto)
         if not c.metrics_path:
-            return self.spark.createDataFrame([], schemas.CITY_METRICS)
+            return empty_frame(self.spark, schemas.CITY_METRICS)
         return self.spark.read.schema(schemas.CITY_METRICS).parquet(c.metrics_path)
 
     def latest_readings(self, upto: int | None = None) -> DataFrame:
@@ -252,7 +257,9 @@ class TelemetryStore:
         """Sums of the per-batch counts over all committed batches (one row)."""
         rows = [(c.batch_readings, c.batch_alerts, c.batch_rejected)
                 for b, c in self._commits.items() if b != SEED_BATCH]
-        df = self.spark.createDataFrame(rows, "readings bigint, alerts bigint, rejected bigint")
+        df = literal_rows(self.spark, rows, T.StructType([
+            T.StructField("readings", T.LongType()), T.StructField("alerts", T.LongType()),
+            T.StructField("rejected", T.LongType())]))
         return df.agg(F.coalesce(F.sum("readings"), F.lit(0)).cast("bigint").alias("readings"),
                       F.coalesce(F.sum("alerts"), F.lit(0)).cast("bigint").alias("alerts"),
                       F.coalesce(F.sum("rejected"), F.lit(0)).cast("bigint").alias("rejected"))
@@ -277,7 +284,7 @@ class SnapshotTable:
 
     def _pointers(self) -> list:
         try:
-            rows = (self.spark.read.schema("version long, path string, written_at string")
+            rows = (self.spark.read.schema(POINTER)
                     .option("recursiveFileLookup", "true").json(f"{self.root}/pointers").collect())
         except Exception as e:
             if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
@@ -286,9 +293,8 @@ class SnapshotTable:
         return sorted((r["version"], r["written_at"], r["path"]) for r in rows)
 
     def _point(self, version: int, path: str) -> None:
-        self.spark.createDataFrame([(version, path, utc_now_text())],
-                                   "version long, path string, written_at string") \
-            .coalesce(1).write.json(f"{self.root}/pointers/v={version}-{uuid.uuid4().hex}")
+        literal_rows(self.spark, [(version, path, utc_now_text())], POINTER) \
+            .write.json(f"{self.root}/pointers/v={version}-{uuid.uuid4().hex}")
 
     def start_from(self, path: str) -> None:
         """Make an existing table version 0, unless versions exist already."""
@@ -305,5 +311,5 @@ class SnapshotTable:
     def read(self) -> DataFrame:
         ptrs = self._pointers()
         if not ptrs:
-            return self.spark.createDataFrame([], self.schema)
+            return empty_frame(self.spark, self.schema)
         return self.spark.read.parquet(ptrs[-1][2]).select(*self.schema.fieldNames())
