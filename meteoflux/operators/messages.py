@@ -42,12 +42,14 @@ def decode_messages(messages: DataFrame, high: float = HEAT_ABOVE, low: float =
 def one_per_position(df: DataFrame) -> DataFrame:
     """Keep one row per (topic, partition, offset).
 
-    Copies of a position are identical in every column, so whichever row survives is
-    the same. Project to the needed columns first: the shuffle hashes on the position,
-    which spreads a hot partition or city evenly, and partial aggregation drops copies
-    that land in the same input split before anything is shuffled.
+    Copies of a position are identical in every column (and so in anything computed
+    from them), so a plain `distinct` over the projected columns keeps exactly one row
+    per position. It plans as a hash aggregate with no buffer (keeping the first of
+    binary or string columns would need a sort-based one). The shuffle hashes on all
+    columns, which spreads a hot partition or city evenly, and the partial aggregate
+    drops copies that land in the same input split before anything is shuffled.
     """
-    return df.dropDuplicates(POSITION)
+    return df.distinct()
 
 
 def scan_is_narrow(messages: DataFrame) -> bool:

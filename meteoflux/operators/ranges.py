@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meteoflux.config import BROADCAST_ROW_LIMIT
 from meteoflux.operators.joins import join_small
 
 PART = ["topic", "partition"]
@@ -46,10 +47,18 @@ def merge_ranges(ranges: DataFrame) -> DataFrame:
                                             F.max("last_offset").alias("last_offset")).drop("_g")
 
 
-def drop_seen(rows: DataFrame, seen: DataFrame) -> DataFrame:
-    """Rows whose position lies in none of the `seen` ranges."""
+def drop_seen(rows: DataFrame, seen: DataFrame, seen_rows: int | None = None) -> DataFrame:
+    """Rows whose position lies in none of the `seen` ranges.
+
+    `seen_rows`, when the caller knows it, is the number of ranges; the ranges are
+    broadcast only up to the broadcast row limit, else the join shuffles on the
+    partition key.
+    """
     s = seen.select(F.col("topic").alias("_t"), F.col("partition").alias("_p"),
                     "first_offset", "last_offset")
     cond = ((rows["topic"] == s["_t"]) & (rows["partition"] == s["_p"])
             & rows["offset"].between(s["first_offset"], s["last_offset"]))
+    if seen_rows is not None:
+        side = F.broadcast(s) if seen_rows <= BROADCAST_ROW_LIMIT else s
+        return rows.join(side, cond, "left_anti")
     return join_small(rows, s, cond, "left_anti")

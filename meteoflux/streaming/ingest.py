@@ -5,9 +5,10 @@ Each micro-batch (foreachBatch) is applied exactly once to a `TelemetryStore`:
 1. decode and judge every message; keep one row per position, and drop positions an
    earlier batch already applied (a broadcast range join against the seen ranges);
 2. persist that batch and count readings, alerts and rejects in one pass;
-3. write, each to a new attempt folder: accepted readings with ids, alerts with ids
-   (only if there are any), rejects with their reason, the merged per-city state, a
-   metrics snapshot from that state (only if there are readings), the new seen ranges;
+3. write, each to a new attempt folder and as concurrent jobs where independent:
+   accepted readings with ids, alerts with ids (only if there are any), rejects with
+   their reason and the new seen ranges; then the merged per-city state, a metrics
+   snapshot from that state and the serving views (only if there are readings);
 4. write the commit record last.
 
 A batch whose commit exists is skipped, so a batch replayed after a restart writes
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -69,7 +71,7 @@ class IngestJob:
             batch = decode_messages(raw, **decode).select(*cols)
         else:
             batch = one_per_position(decode_messages(messages, **decode).select(*cols))
-        fresh = drop_seen(batch, store.seen())
+        fresh = drop_seen(batch, store.seen(), prev.seen_ranges)
         fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self._apply(fresh, batch_id, prev)
@@ -77,7 +79,7 @@ class IngestJob:
             fresh.unpersist()
 
     def _apply(self, fresh: DataFrame, batch_id: int, prev: Commit) -> None:
-        store, spark = self.store, self.store.spark
+        store = self.store
         seed = store.commits()[min(store.commits())]
         base_reading_id, base_alert_id = seed.last_reading_id, seed.last_alert_id
         alerting = F.col("alert_type").isNotNull()
@@ -91,11 +93,10 @@ class IngestJob:
         if counts["n"] == 0:
             return
         n_read, n_alert = int(counts["readings"]), int(counts["alerts"])
-        n_rej = int(counts["n"]) - n_read
         attempt = uuid.uuid4().hex
         c = Commit(batch_id=batch_id, attempt=attempt, committed_at="",
                    last_reading_id=prev.last_reading_id, last_alert_id=prev.last_alert_id,
-                   batch_readings=n_read, batch_alerts=n_alert, batch_rejected=n_rej,
+                   batch_readings=n_read, batch_alerts=n_alert, batch_rejected=int(counts["n"]) - n_read,
                    total_readings=prev.total_readings + n_read,
                    total_alerts=prev.total_alerts + n_alert,
                    state_path=prev.state_path, metrics_path=prev.metrics_path,
@@ -105,57 +106,70 @@ class IngestJob:
             c.last_reading_id = max(prev.last_reading_id, int(counts["last_reading_id"]))
         if counts["last_alert_id"] is not None:
             c.last_alert_id = max(prev.last_alert_id, int(counts["last_alert_id"]))
+        accepted = fresh.where("accepted").select(
+            *POSITION, "city", F.col("stored").alias("temperature"),
+            F.col("event_time").alias("timestamp"), "alert_type")
 
+        # Wave 1: everything that reads only the persisted batch, as concurrent jobs.
+        wave = {}
         if n_read:
-            accepted = fresh.where("accepted").select(
-                *POSITION, "city", F.col("stored").alias("temperature"),
-                F.col("event_time").alias("timestamp"), "alert_type")
-            readings = assign_ids(accepted, base_reading_id)
             c.readings_path = store.new_path("readings", batch_id, attempt)
-            readings.select(*POSITION, "id", "city", "temperature", "timestamp") \
-                .write.parquet(c.readings_path)
-            self._stage("readings", batch_id)
-            if n_alert:
-                alerts = assign_ids(accepted.where(F.col("alert_type").isNotNull()), base_alert_id)
-                c.alerts_path = store.new_path("alerts", batch_id, attempt)
-                alerts.select(*POSITION, "id", "city", "temperature", "alert_type", "timestamp") \
-                    .write.parquet(c.alerts_path)
-                self._stage("alerts", batch_id)
-        if n_rej:
+            wave["readings"] = lambda: assign_ids(accepted, base_reading_id).select(
+                *POSITION, "id", "city", "temperature", "timestamp").write.parquet(c.readings_path)
+        if n_read and n_alert:
+            c.alerts_path = store.new_path("alerts", batch_id, attempt)
+            wave["alerts"] = lambda: assign_ids(accepted.where(alerting), base_alert_id).select(
+                *POSITION, "id", "city", "temperature", "alert_type", "timestamp") \
+                .write.parquet(c.alerts_path)
+        if c.batch_rejected:
             c.quarantine_path = store.new_path("quarantine", batch_id, attempt)
-            fresh.where(~F.col("accepted")).select(*POSITION, "value", "reason") \
-                .write.parquet(c.quarantine_path)
-            self._stage("quarantine", batch_id)
-        if n_read:
-            batch_state = city_state(spark.read.parquet(c.readings_path))
-            state = merge_states(store.state(), batch_state)
-            c.state_path = store.new_path("state", batch_id, attempt)
-            state.coalesce(1).write.parquet(c.state_path)
-            c.metrics_path = store.new_path("metrics", batch_id, attempt)
-            metrics = stamp(averages_from_state(spark.read.parquet(c.state_path)), utc_now_text())
-            metrics.coalesce(1).write.parquet(c.metrics_path)
-            self._stage("metrics", batch_id)
-        if n_read:
-            self._refresh_serving(c, batch_id, attempt, prev)
-            self._stage("serving", batch_id)
-        seen = merge_ranges(store.seen().unionByName(to_ranges(fresh.select(*POSITION))))
+            wave["quarantine"] = lambda: fresh.where(~F.col("accepted")).select(
+                *POSITION, "value", "reason").write.parquet(c.quarantine_path)
         c.seen_path = store.new_path("seen", batch_id, attempt)
-        seen.coalesce(1).write.parquet(c.seen_path)
-        self._stage("seen", batch_id)
+        wave["seen"] = lambda: self._write_seen(fresh, c)
+        self._run_wave(wave, batch_id)
+
+        # Wave 2: state, metrics and serving views, from what wave 1 wrote.
+        if n_read:
+            self._run_wave({"metrics": lambda: self._write_metrics(c, batch_id, attempt),
+                            "serving": lambda: self._write_latest(c, batch_id, attempt, prev)},
+                           batch_id)
+            self._write_kpis(c, batch_id, attempt)
         c.committed_at = utc_now_text()
         store.write_commit(c)
         self._stage("commit", batch_id)
         if self.on_commit is not None:
             self.on_commit(store, batch_id)
 
+    def _run_wave(self, jobs: dict, batch_id: int) -> None:
+        """Run independent writes as concurrent Spark jobs; fail if any fails."""
+        with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+            futures = {name: pool.submit(job) for name, job in jobs.items()}
+        for name in jobs:
+            futures[name].result()
+        for name in STAGES:
+            if name in jobs:
+                self._stage(name, batch_id)
+
+    def _write_seen(self, fresh: DataFrame, c: Commit) -> None:
+        store = self.store
+        seen = merge_ranges(store.seen().unionByName(to_ranges(fresh.select(*POSITION))))
+        seen.coalesce(1).write.parquet(c.seen_path)
+        c.seen_ranges = store.spark.read.parquet(c.seen_path).count()
 
-    def _refresh_serving(self, c: Commit, batch_id: int, attempt: str, prev: Commit) -> None:
-        """Serving views and figures as of this batch, from small inputs only.
-
-        The logs only grow, so the newest N rows overall are the newest N of the previous
-        newest N plus this batch; the figures come from the commit totals and the
-        metrics snapshot (one row per city).
-        """
+    def _write_metrics(self, c: Commit, batch_id: int, attempt: str) -> None:
+        """Merge this batch's per-city (sum, count) into the state; snapshot the averages."""
+        store, spark = self.store, self.store.spark
+        state = merge_states(store.state(), city_state(spark.read.parquet(c.readings_path)))
+        c.state_path = store.new_path("state", batch_id, attempt)
+        state.coalesce(1).write.parquet(c.state_path)
+        c.metrics_path = store.new_path("metrics", batch_id, attempt)
+        stamp(averages_from_state(spark.read.parquet(c.state_path)), utc_now_text()) \
+            .coalesce(1).write.parquet(c.metrics_path)
+
+    def _write_latest(self, c: Commit, batch_id: int, attempt: str, prev: Commit) -> None:
+        """Newest rows for serving. The logs only grow, so the newest N overall are the
+        newest N of the previous newest N plus this batch."""
         store, spark = self.store, self.store.spark
         cols_r = ["id", "city", "temperature", "timestamp"]
         latest = newest_rows(store.latest_readings(prev.batch_id).unionByName(
@@ -168,13 +182,17 @@ class IngestJob:
                 spark.read.parquet(c.alerts_path).select(*cols_a)), store.keep_alerts)
             c.latest_alerts_path = store.new_path("latest_alerts", batch_id, attempt)
             latest_a.coalesce(1).write.parquet(c.latest_alerts_path)
-        avg = global_average(spark.read.parquet(c.metrics_path))
+
+    def _write_kpis(self, c: Commit, batch_id: int, attempt: str) -> None:
+        """The serving figures as of this batch: commit totals and the metrics snapshot."""
+        store, spark = self.store, self.store.spark
         active = min(c.total_alerts, store.keep_alerts)
-        kpi = avg.select(F.lit(batch_id).cast("long").alias("batch_id"),
-                         F.lit(utc_now_text()).cast("timestamp_ntz").alias("refreshed_at"),
-                         F.lit(c.total_readings).cast("long").alias("total_readings"),
-                         "global_average", F.lit(active).cast("long").alias("active_alerts"),
-                         F.lit(active > 0).alias("has_alerts"))
+        kpi = global_average(spark.read.parquet(c.metrics_path)).select(
+            F.lit(batch_id).cast("long").alias("batch_id"),
+            F.lit(utc_now_text()).cast("timestamp_ntz").alias("refreshed_at"),
+            F.lit(c.total_readings).cast("long").alias("total_readings"),
+            "global_average", F.lit(active).cast("long").alias("active_alerts"),
+            F.lit(active > 0).alias("has_alerts"))
         c.kpis_path = store.new_path("kpis", batch_id, attempt)
         kpi.coalesce(1).write.parquet(c.kpis_path)
 

@@ -49,6 +49,7 @@ COMMIT = T.StructType([
     T.StructField("state_path", T.StringType()),
     T.StructField("metrics_path", T.StringType()),
     T.StructField("seen_path", T.StringType()),
+    T.StructField("seen_ranges", T.LongType()),
     T.StructField("latest_readings_path", T.StringType()),
     T.StructField("latest_alerts_path", T.StringType()),
     T.StructField("kpis_path", T.StringType()),
@@ -90,6 +91,7 @@ class Commit:
     state_path: str | None = None
     metrics_path: str | None = None
     seen_path: str | None = None
+    seen_ranges: int = 0
     latest_readings_path: str | None = None
     latest_alerts_path: str | None = None
     kpis_path: str | None = None
