@@ -61,3 +61,20 @@ def scan_history(spark: SparkSession, folder: str, name: str = "reading_log") ->
     """The whole reading log with its declared types, split across tasks by file splits
     (see `meteoflux.sources.jdbc.scan_table` for the database form)."""
     return read_table(spark, folder, name)
+
+
+def create_tables(spark: SparkSession, folder: str,
+                  names: tuple = ("reading_log", "alert_log", "city_metrics")) -> list[str]:
+    """Create each named table as an empty Parquet table with its declared schema,
+    unless it exists already. Returns the names it created."""
+    made = []
+    for name in names:
+        try:
+            spark.read.parquet(table_path(folder, name))
+        except AnalysisException as e:
+            if not _is_missing_path(e):
+                raise
+            empty_frame(spark, schemas.TABLES[name]).coalesce(1).write.mode("ignore") \
+                .parquet(table_path(folder, name))
+            made.append(name)
+    return made

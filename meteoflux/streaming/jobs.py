@@ -78,10 +78,7 @@ def stream_latest_alerts(spark: SparkSession, folder: str, n: int = LATEST_ALERT
 
 def stream_serving_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The serving figures after the last committed batch of the ingest run."""
-    kpis = ingest_folder(spark, folder).kpis()
-    last = kpis.agg(F.max("batch_id").alias("batch_id"))
-    return kpis.join(last, "batch_id").select("total_readings", "global_average",
-                                              "active_alerts", "has_alerts")
+    return ingest_folder(spark, folder).serving_figures()
 
 
 def serving_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -238,11 +238,27 @@ class TelemetryStore:
         return self.spark.read.schema(schemas.SEEN_RANGES).parquet(self._as_of(upto).seen_path)
 
     def metrics(self, upto: int | None = None) -> DataFrame:
+        """The metrics snapshot as of a commit. Before any batch with readings it is the
+        averages of the history, stamped with the time the store was seeded."""
+        from meteoflux.operators.metrics import averages_from_state, stamp
+
         c = self._as_of(upto)
         if not c.metrics_path:
-            return empty_frame(self.spark, schemas.CITY_METRICS)
+            seed = self._commits[SEED_BATCH]
+            return stamp(averages_from_state(self.state(SEED_BATCH)), seed.committed_at)
         return self.spark.read.schema(schemas.CITY_METRICS).parquet(c.metrics_path)
 
+    def serving_figures(self, upto: int | None = None) -> DataFrame:
+        """total_readings, global_average, active_alerts, has_alerts as of one commit:
+        totals from the commit record, the average from that commit's snapshot."""
+        from meteoflux.operators.views import global_average
+
+        c = self._as_of(upto)
+        active = min(c.total_alerts, self.keep_alerts)
+        return global_average(self.metrics(upto)).select(
+            F.lit(c.total_readings).cast("long").alias("total_readings"), "global_average",
+            F.lit(active).cast("long").alias("active_alerts"), F.lit(active > 0).alias("has_alerts"))
+
     def latest_readings(self, upto: int | None = None) -> DataFrame:
         """The newest `keep_readings` rows of the logical reading log."""
         return self.spark.read.schema(schemas.READING_LOG).parquet(

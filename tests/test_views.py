@@ -91,3 +91,11 @@ def test_metrics_by_city_uses_byte_order(spark):
                                ("a", Decimal("1"), T0)], METRICS)
     got = [r["city"] for r in views.metrics_by_city(m).orderBy("position").collect()]
     assert got == sorted(["b", "B", "\tz", "é", "a"], key=lambda s: s.encode("utf-8"))
+
+
+def test_create_tables_only_adds_missing_ones(spark, scratch):
+    from meteoflux.sources.tables import create_tables, read_table
+    assert create_tables(spark, scratch) == ["reading_log", "alert_log", "city_metrics"]
+    assert create_tables(spark, scratch) == []
+    assert read_table(spark, scratch, "alert_log").count() == 0
+    assert logs.dashboard_kpis(spark, scratch).first()["total_readings"] == 0
