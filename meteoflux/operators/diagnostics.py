@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from meteoflux.functions.payloads import ltz_to_utc_ntz, ntz_micros
 from meteoflux.functions.text import city_normal_form
-from meteoflux.operators.metrics import averages_from_state, city_state
+from meteoflux.operators.metrics import averages_and_counts, city_state
+from meteoflux.operators.messages import one_per_position
 from meteoflux.schemas import POSITION
 
 
@@ -33,7 +34,7 @@ def duplicate_readings(readings: DataFrame) -> DataFrame:
     repeated = readings.groupBy(*key).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
     rows = readings.select(*key, "id").join(repeated.select(*key), key, "left_semi")
     ids = rows.groupBy(*key).agg(F.sort_array(F.collect_list("id")).alias("ids"))
-    return repeated.join(ids, key).select(*key, "copies", "ids")
+    return ids.select(*key, F.size("ids").cast("long").alias("copies"), "ids")
 
 
 def city_spelling_variants(readings: DataFrame) -> DataFrame:
@@ -47,8 +48,7 @@ def city_spelling_variants(readings: DataFrame) -> DataFrame:
 
 def metrics_drift(metrics: DataFrame, readings: DataFrame) -> DataFrame:
     """Cities whose stored average is missing, extra, or differs from the reading log's."""
-    state = city_state(readings)
-    recomputed = averages_from_state(state).join(state.select("city", "readings"), "city")
+    recomputed = averages_and_counts(city_state(readings))
     stored = metrics.select("city", F.col("avg_temperature").alias("stored_avg"))
     both = stored.join(recomputed.withColumnRenamed("avg_temperature", "recomputed_avg"),
                        "city", "full_outer")
@@ -74,7 +74,7 @@ def retried_payloads(messages: DataFrame) -> DataFrame:
     Positions are made unique first; grouping on (topic, partition, value) then counts
     offsets with partial aggregation, so a hot partition is combined map-side.
     """
-    distinct = messages.select(*POSITION, "value").dropDuplicates(POSITION)
+    distinct = one_per_position(messages.select(*POSITION, "value"))
     sent = distinct.where(F.col("value").isNotNull() & (F.length("value") > 0))
     return (sent.groupBy("topic", "partition", "value")
             .agg(F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),

@@ -47,6 +47,11 @@ def averages_from_state(state: DataFrame) -> DataFrame:
     return state.select("city", mean_six_places().alias("avg_temperature"))
 
 
+def averages_and_counts(state: DataFrame) -> DataFrame:
+    """(city, avg_temperature, readings) from a city state, in one projection."""
+    return state.select("city", mean_six_places().alias("avg_temperature"), "readings")
+
+
 def city_averages(readings: DataFrame) -> DataFrame:
     """Average stored temperature per exact city string, every row counted."""
     return averages_from_state(city_state(readings))

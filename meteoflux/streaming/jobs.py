@@ -11,7 +11,7 @@ from meteoflux.config import LATEST_ALERTS_N, LATEST_READINGS_N
 from meteoflux.functions.display import format_event_time, reading_report
 from meteoflux.functions.payloads import default_event_time
 from meteoflux.operators.messages import decode_messages, one_per_position
-from meteoflux.operators.metrics import averages_from_state
+from meteoflux.operators.metrics import averages_and_counts
 from meteoflux.operators.views import latest_alerts, latest_readings
 from meteoflux.schemas import POSITION
 from meteoflux.session import new_run_folder
@@ -59,8 +59,7 @@ def batch_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_city_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Per-city running average over the message stream alone (no stored history)."""
-    state = ingest_folder(spark, folder, with_history=False).state()
-    return averages_from_state(state).join(state.select("city", "readings"), "city")
+    return averages_and_counts(ingest_folder(spark, folder, with_history=False).state())
 
 
 def stream_latest_readings(spark: SparkSession, folder: str, n: int = LATEST_READINGS_N) -> DataFrame:
