@@ -75,3 +75,56 @@ def replace_rows(df: DataFrame, target: JdbcTarget, table: str, column_types: st
     if column_types:
         w = w.option("createTableColumnTypes", column_types)
     w.save()
+
+
+# Declared types of the logs when the ingest job keeps them in a database: the stored
+# columns plus the message position, which makes a replayed append detectable.
+POSITION_DDL = "topic VARCHAR(255), partition INTEGER, offset BIGINT, "
+
+
+def position_predicates(batch: DataFrame) -> list[str]:
+    """One SQL predicate per (topic, partition) covering the batch's offsets there.
+
+    The batch is reduced to one row per source partition before it is collected, so
+    this is metadata of the batch, not its rows.
+    """
+    from pyspark.sql import functions as F
+
+    spans = batch.groupBy("topic", "partition").agg(F.min("offset").alias("lo"),
+                                                    F.max("offset").alias("hi")).collect()
+    # Identifiers are quoted: OFFSET and PARTITION are reserved words in SQL.
+    return [f"\"topic\" = '{s['topic'].replace(chr(39), chr(39) * 2)}' AND \"partition\" = {s['partition']} "
+            f"AND \"offset\" BETWEEN {s['lo']} AND {s['hi']}" for s in spans]
+
+
+def new_positions(batch: DataFrame, stored_positions: DataFrame) -> DataFrame:
+    """Rows of `batch` whose (topic, partition, offset) is not stored yet."""
+    return batch.join(stored_positions.select("topic", "partition", "offset"),
+                      ["topic", "partition", "offset"], "left_anti")
+
+
+def stored_positions(spark: SparkSession, target: JdbcTarget, table: str,
+                     predicates: list[str]) -> DataFrame:
+    """Positions already in `table` within the given ranges, one read per range."""
+    props = {k: v for k, v in target.options().items() if k not in ("url", "batchsize", "numPartitions")}
+    return spark.read.jdbc(target.url, f'(SELECT "topic", "partition", "offset" FROM {table}) p',
+                           predicates=predicates, properties=props)
+
+
+def append_once(batch: DataFrame, target: JdbcTarget, table: str, column_types: str,
+                read_stored=None) -> None:
+    """Append rows that carry a message position, skipping positions already stored,
+    so a batch replayed after a failure adds nothing twice."""
+    spark = batch.sparkSession
+    preds = position_predicates(batch)
+    if not preds:
+        return
+    reader = read_stored or (lambda: stored_positions(spark, target, table, preds))
+    try:
+        stored = reader()
+    except Exception as e:  # the table does not exist before the first append
+        if "not exist" not in str(e).lower() and "not found" not in str(e).lower():
+            raise
+        stored = None
+    rows = batch if stored is None else new_positions(batch, stored)
+    append_rows(rows, target, table, column_types)

@@ -51,6 +51,8 @@ class IngestJob:
     max_city_length: int = MAX_CITY_LENGTH
     on_stage: Callable[[str, int], None] | None = None
     on_commit: Callable[[TelemetryStore, int], None] | None = None
+    # Optional database copy of the three tables (meteoflux.streaming.database).
+    database: object | None = None
 
     def _stage(self, name: str, batch_id: int) -> None:
         if self.on_stage is not None:
@@ -135,6 +137,13 @@ class IngestJob:
                             "serving": lambda: self._write_latest(c, batch_id, attempt, prev)},
                            batch_id)
             self._write_kpis(c, batch_id, attempt)
+            if self.database is not None:
+                spark = store.spark
+                self.database.write_batch(
+                    spark.read.parquet(c.readings_path),
+                    spark.read.parquet(c.alerts_path) if c.alerts_path else None,
+                    spark.read.parquet(c.metrics_path))
+                self._stage("database", batch_id)
         c.committed_at = utc_now_text()
         store.write_commit(c)
         self._stage("commit", batch_id)
