@@ -19,6 +19,7 @@ seeded once from the history, so no batch rescans the history.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -39,6 +40,8 @@ from meteoflux.operators.views import global_average
 from meteoflux.streaming.store import (Commit, TelemetryStore, newest_rows, open_store,
                                        utc_now_text)
 
+log = logging.getLogger(__name__)
+
 # Stages after which `on_stage` is called, in order.
 STAGES = ("readings", "alerts", "quarantine", "metrics", "serving", "seen", "commit")
 
@@ -53,6 +56,9 @@ class IngestJob:
     on_commit: Callable[[TelemetryStore, int], None] | None = None
     # Optional database copy of the three tables (meteoflux.streaming.database).
     database: object | None = None
+    # "fail": a sink error fails the query, and a restart redoes the batch exactly once.
+    # "skip": log the error and go on; the batch's rows are then not stored.
+    on_error: str = "fail"
 
     def _stage(self, name: str, batch_id: int) -> None:
         if self.on_stage is not None:
@@ -77,6 +83,10 @@ class IngestJob:
         fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self._apply(fresh, batch_id, prev)
+        except Exception:
+            if self.on_error != "skip":
+                raise
+            log.exception("batch %s not stored; skipped as on_error='skip'", batch_id)
         finally:
             fresh.unpersist()
 

@@ -164,3 +164,19 @@ def test_failed_batch_is_invisible_then_redone(spark, scratch):
     assert reopened.reading_log().count() == 0, "readers see committed batches only"
     IngestJob(reopened).process_batch(frames[0], 0)
     check_totals(reopened, EXPECTED[0])
+
+
+def test_skip_policy_logs_and_goes_on(spark, scratch):
+    store = open_store(spark, scratch)
+    store.seed(None, None)
+    frames = batch_frames(spark)
+
+    def fail(stage, batch_id):
+        if batch_id == 0 and stage == "readings":
+            raise RuntimeError("made-up sink failure for the test")
+
+    job = IngestJob(store, on_stage=fail, on_error="skip")
+    job.process_batch(frames[0], 0)
+    job.process_batch(frames[2], 1)
+    assert 0 not in store.commits() and 1 in store.commits()
+    assert store.reading_log().count() == 3
