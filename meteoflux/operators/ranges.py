@@ -36,6 +36,25 @@ def to_ranges(positions: DataFrame) -> DataFrame:
     return starts.join(ends, PART + ["_k"]).select(*PART, "first_offset", "last_offset")
 
 
+def batch_ranges(positions: DataFrame) -> DataFrame:
+    """`to_ranges` of distinct positions, cheap when offsets are contiguous.
+
+    One partial aggregate gives each partition's (min, max, count); a partition whose
+    count equals its span is one range. Only positions of other partitions (found with
+    a semi-join against the small span table) go through the run detection, so the
+    usual batch, which covers a contiguous offset run per partition, needs no
+    shuffle of its positions beyond that aggregate.
+    """
+    p = positions.select(*PART, "offset")
+    spans = p.groupBy(*PART).agg(F.min("offset").alias("first_offset"),
+                                 F.max("offset").alias("last_offset"),
+                                 F.count(F.lit(1)).alias("_n"))
+    whole = F.col("_n") == F.col("last_offset") - F.col("first_offset") + 1
+    simple = spans.where(whole).select(*PART, "first_offset", "last_offset")
+    broken = spans.where(~whole).select(*PART)
+    return simple.unionByName(to_ranges(p.join(broken, PART, "left_semi")))
+
+
 def merge_ranges(ranges: DataFrame) -> DataFrame:
     """Union of possibly overlapping or adjacent ranges as disjoint maximal ranges."""
     w = Window.partitionBy(*PART).orderBy("first_offset", "last_offset")

@@ -33,7 +33,7 @@ from meteoflux.config import FREEZE_BELOW, HEAT_ABOVE, MAX_CITY_LENGTH
 from meteoflux.operators.ids import assign_ids, position_id
 from meteoflux.operators.messages import decode_messages, one_per_position, scan_is_narrow
 from meteoflux.operators.metrics import averages_from_state, city_state, merge_states, stamp
-from meteoflux.operators.ranges import drop_seen, merge_ranges, to_ranges
+from meteoflux.operators.ranges import batch_ranges, drop_seen, merge_ranges
 from meteoflux.schemas import POSITION
 from meteoflux.sources.topic import read_topic_files
 from meteoflux.operators.views import global_average
@@ -172,7 +172,7 @@ class IngestJob:
 
     def _write_seen(self, fresh: DataFrame, c: Commit) -> None:
         store = self.store
-        seen = merge_ranges(store.seen().unionByName(to_ranges(fresh.select(*POSITION))))
+        seen = merge_ranges(store.seen().unionByName(batch_ranges(fresh.select(*POSITION))))
         seen.coalesce(1).write.parquet(c.seen_path)
         c.seen_ranges = store.spark.read.parquet(c.seen_path).count()
 

@@ -2,7 +2,7 @@
 
 import random
 
-from meteoflux.operators.ranges import drop_seen, merge_ranges, to_ranges
+from meteoflux.operators.ranges import batch_ranges, drop_seen, merge_ranges, to_ranges
 
 POS = "topic string, partition int, offset bigint"
 RANGE = "topic string, partition int, first_offset bigint, last_offset bigint"
@@ -40,3 +40,12 @@ def test_drop_seen_keeps_only_new_positions(spark):
                                   ("t", 2, 0), ("u", 0, 3)], POS)
     got = sorted(map(tuple, drop_seen(rows, seen).collect()))
     assert got == [("t", 0, 10), ("t", 1, 4), ("t", 2, 0), ("u", 0, 3)]
+
+
+def test_batch_ranges_mixes_contiguous_and_broken_partitions(spark):
+    rnd = random.Random(5)
+    positions = [("t", 0, o) for o in range(10, 60)]
+    positions += [("t", 1, o) for o in range(100) if rnd.random() < 0.5]
+    positions += [("u", 2, 7)]
+    got = sorted(map(tuple, batch_ranges(spark.createDataFrame(positions, POS)).collect()))
+    assert got == brute_ranges(positions)
