@@ -26,7 +26,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflux.config import FREEZE_BELOW, HEAT_ABOVE, MAX_CITY_LENGTH
@@ -143,10 +143,13 @@ class IngestJob:
 
         # Wave 2: state, metrics and serving views, from what wave 1 wrote.
         if n_read:
-            self._run_wave({"metrics": lambda: self._write_metrics(c, batch_id, attempt),
+            def metrics_then_kpis():
+                self._write_metrics(c, batch_id, attempt)
+                self._write_kpis(c, batch_id, attempt)
+
+            self._run_wave({"metrics": metrics_then_kpis,
                             "serving": lambda: self._write_latest(c, batch_id, attempt, prev)},
                            batch_id)
-            self._write_kpis(c, batch_id, attempt)
             if self.database is not None:
                 spark = store.spark
                 self.database.write_batch(
@@ -173,8 +176,11 @@ class IngestJob:
     def _write_seen(self, fresh: DataFrame, c: Commit) -> None:
         store = self.store
         seen = merge_ranges(store.seen().unionByName(batch_ranges(fresh.select(*POSITION))))
-        seen.coalesce(1).write.parquet(c.seen_path)
-        c.seen_ranges = store.spark.read.parquet(c.seen_path).count()
+        # The number of ranges is observed while they are written, not by another job.
+        counted = Observation(f"seen-{c.batch_id}-{c.attempt}")
+        seen.observe(counted, F.count(F.lit(1)).alias("ranges")).coalesce(1) \
+            .write.parquet(c.seen_path)
+        c.seen_ranges = int(counted.get["ranges"])
 
     def _write_metrics(self, c: Commit, batch_id: int, attempt: str) -> None:
         """Merge this batch's per-city (sum, count) into the state; snapshot the averages."""
