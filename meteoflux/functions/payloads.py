@@ -26,7 +26,8 @@ def parse_payload(payload: Column) -> Column:
 
     Spark's permissive JSON reader keeps the fields that parse and records the raw
     text of a payload that is not one JSON object or whose field has the wrong JSON
-    type. It does read a quoted "NaN" as a number and a boolean or object city as
+    type. A number given as city becomes its text as the JSON reader writes it: '7'
+    for 7, and Java's form for other numbers ('1.0E7' for 10000000.0). It does read a quoted "NaN" as a number and a boolean or object city as
     text; only those rare rows get an exact type check through a variant parse.
     """
     p = F.from_json(payload, PAYLOAD_DDL,
@@ -51,7 +52,11 @@ def parse_payload(payload: Column) -> Column:
                    F.lit(False))).otherwise(False)
 
     temp_quoted, ts_quoted = quoted_special(temp, "temperature"), quoted_special(ts, "timestamp")
+    # The reader stops after the first JSON value; text after the closing brace other
+    # than JSON white space makes the payload invalid.
+    ends_as_object = F.rtrim(payload, F.lit(" \t\n\r")).endswith("}")
     malformed = (payload.isNull() | p.isNull() | p[CORRUPT_FIELD].isNotNull()
+                 | ~F.coalesce(ends_as_object, F.lit(False))
                  | city_wrong_type | temp_quoted | ts_quoted)
     # A field of the wrong JSON type did not parse, so it is null; the others keep values.
     return F.struct(F.when(~city_wrong_type, city).alias("city"),

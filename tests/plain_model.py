@@ -71,7 +71,10 @@ def event_time(epoch_seconds: float | None):
 def stored(temperature: float | None):
     if temperature is None or math.isnan(temperature) or math.isinf(temperature):
         return None
-    d = Decimal(repr(temperature)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    d = Decimal(repr(temperature))
+    if abs(d) >= 1000:
+        return None
+    d = d.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
     return d if abs(d) <= Decimal("999.99") else None
 
 

@@ -44,6 +44,8 @@ EDGES = [
     ('not json', None, None, "malformed"),
     ('[{"city":"A","temperature":1.0,"timestamp":1}]', None, None, "malformed"),
     ('{"city":"A","temperature":1.0,', None, None, "malformed"),
+    ('{"city":"A","temperature":1.0,"timestamp":1700000000} junk', None, None, "malformed"),
+    ('{"city":"A","temperature":1.0,"timestamp":1700000000}\n ', "1.00", None, None),
     ('', None, None, "malformed"),
     (None, None, None, "malformed"),
     ('{"city":"' + "x" * 50 + '","temperature":1.0,"timestamp":1700000000}', "1.00", None, None),
