@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -173,17 +174,27 @@ class TelemetryStore:
         spark = self.spark
         readings = self._base(reading_log_path, schemas.READING_LOG)
         alerts = self._base(alert_log_path, schemas.ALERT_LOG)
-        r = readings.agg(F.max("id"), F.count(F.lit(1))).first()
-        a = alerts.agg(F.max("id"), F.count(F.lit(1))).first()
         attempt = uuid.uuid4().hex
         state_path = self.new_path("state", SEED_BATCH, attempt)
-        city_state(readings).coalesce(1).write.parquet(state_path)
         seen_path = self.new_path("seen", SEED_BATCH, attempt)
-        empty_frame(spark, schemas.SEEN_RANGES).coalesce(1).write.parquet(seen_path)
         latest_r = self.new_path("latest_readings", SEED_BATCH, attempt)
-        newest_rows(readings, self.keep_readings).coalesce(1).write.parquet(latest_r)
         latest_a = self.new_path("latest_alerts", SEED_BATCH, attempt)
-        newest_rows(alerts, self.keep_alerts).coalesce(1).write.parquet(latest_a)
+        # Independent reads of the history, run as concurrent jobs.
+        jobs = {
+            "r": lambda: readings.agg(F.max("id"), F.count(F.lit(1))).first(),
+            "a": lambda: alerts.agg(F.max("id"), F.count(F.lit(1))).first(),
+            "state": lambda: city_state(readings).coalesce(1).write.parquet(state_path),
+            "seen": lambda: empty_frame(spark, schemas.SEEN_RANGES).coalesce(1)
+            .write.parquet(seen_path),
+            "latest_r": lambda: newest_rows(readings, self.keep_readings).coalesce(1)
+            .write.parquet(latest_r),
+            "latest_a": lambda: newest_rows(alerts, self.keep_alerts).coalesce(1)
+            .write.parquet(latest_a),
+        }
+        with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+            futures = {k: pool.submit(f) for k, f in jobs.items()}
+        done = {k: f.result() for k, f in futures.items()}
+        r, a = done["r"], done["a"]
         c = Commit(batch_id=SEED_BATCH, attempt=attempt, committed_at=utc_now_text(),
                    last_reading_id=int(r[0] or 0), last_alert_id=int(a[0] or 0),
                    total_readings=int(r[1]), total_alerts=int(a[1]),
