@@ -46,15 +46,22 @@ def batch_ranges(positions: DataFrame) -> DataFrame:
     shuffle of its positions beyond that aggregate.
     """
     p = positions.select(*PART, "offset")
-    spans = p.groupBy(*PART).agg(F.min("offset").alias("first_offset"),
-                                 F.max("offset").alias("last_offset"),
-                                 F.count(F.lit(1)).alias("_n"))
+    spans = offset_spans(p)
     whole = F.col("_n") == F.col("last_offset") - F.col("first_offset") + 1
     simple = spans.where(whole).select(*PART, "first_offset", "last_offset")
     broken = spans.where(~whole).select(*PART)
     return simple.unionByName(to_ranges(p.join(broken, PART, "left_semi")))
 
 
+def offset_spans(positions: DataFrame) -> DataFrame:
+    """Per (topic, partition): first_offset, last_offset and the number of positions `_n`
+    (a partial aggregate, one row per partition)."""
+    return positions.groupBy(*PART).agg(F.min("offset").alias("first_offset"),
+                                        F.max("offset").alias("last_offset"),
+                                        F.count(F.lit(1)).alias("_n"))
+
+
+
 def merge_ranges(ranges: DataFrame) -> DataFrame:
     """Union of possibly overlapping or adjacent ranges as disjoint maximal ranges."""
     w = Window.partitionBy(*PART).orderBy("first_offset", "last_offset")

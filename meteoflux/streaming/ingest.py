@@ -33,7 +33,7 @@ from meteoflux.config import FREEZE_BELOW, HEAT_ABOVE, MAX_CITY_LENGTH
 from meteoflux.operators.ids import assign_ids, position_id
 from meteoflux.operators.messages import decode_messages, one_per_position, scan_is_narrow
 from meteoflux.operators.metrics import averages_from_state, city_state, merge_states, stamp
-from meteoflux.operators.ranges import batch_ranges, drop_seen, merge_ranges
+from meteoflux.operators.ranges import batch_ranges, drop_seen, merge_ranges, offset_spans
 from meteoflux.schemas import POSITION
 from meteoflux.sources.topic import read_topic_files
 from meteoflux.operators.views import global_average
@@ -175,7 +175,21 @@ class IngestJob:
 
     def _write_seen(self, fresh: DataFrame, c: Commit) -> None:
         store = self.store
-        seen = merge_ranges(store.seen().unionByName(batch_ranges(fresh.select(*POSITION))))
+        spans = offset_spans(fresh.select(*POSITION)).persist()
+        try:
+            whole = F.col("_n") == F.col("last_offset") - F.col("first_offset") + 1
+            n_spans, n_whole = spans.agg(F.count(F.lit(1)), F.count_if(whole)).first()
+            if n_whole == n_spans:
+                # Every partition's offsets in this batch form one run (the usual case).
+                new = spans.select("topic", "partition", "first_offset", "last_offset")
+            else:
+                new = batch_ranges(fresh.select(*POSITION))
+            seen = merge_ranges(store.seen().unionByName(new))
+            self._write_counted_seen(seen, c)
+        finally:
+            spans.unpersist()
+
+    def _write_counted_seen(self, seen: DataFrame, c: Commit) -> None:
         # The number of ranges is observed while they are written, not by another job.
         counted = Observation(f"seen-{c.batch_id}-{c.attempt}")
         seen.observe(counted, F.count(F.lit(1)).alias("ranges")).coalesce(1) \
