@@ -180,3 +180,22 @@ def test_skip_policy_logs_and_goes_on(spark, scratch):
     job.process_batch(frames[2], 1)
     assert 0 not in store.commits() and 1 in store.commits()
     assert store.reading_log().count() == 3
+
+
+def test_batches_with_offset_gaps_are_applied_once(spark, scratch):
+    store = open_store(spark, scratch)
+    store.seed(None, None)
+    job = IngestJob(store)
+    payloads = [reading("A", float(i)) for i in range(8)]
+    rows = message_rows(payloads)
+    schema = messages_df(spark, ["{}"]).schema
+    first = [r for r in rows if r[4] not in (3, 4)]          # offsets 0-2 and 5-7
+    second = [r for r in rows if r[4] in (2, 3, 4, 5)]       # fills the gap, repeats 2 and 5
+    job.process_batch(spark.createDataFrame(first, schema), 0)
+    assert sorted(map(tuple, store.seen().select("first_offset", "last_offset").collect())) == \
+        [(0, 2), (5, 7)]
+    job.process_batch(spark.createDataFrame(second, schema), 1)
+    assert sorted(r["offset"] for r in store.appended_readings().collect()) == list(range(8))
+    assert [tuple(r) for r in store.seen().select("first_offset", "last_offset").collect()] == [(0, 7)]
+    got = store.metrics().first()["avg_temperature"]
+    assert got == Decimal("3.5")
