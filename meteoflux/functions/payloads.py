@@ -54,14 +54,14 @@ def parse_payload(payload: Column) -> Column:
     temp_quoted, ts_quoted = quoted_special(temp, "temperature"), quoted_special(ts, "timestamp")
     # The reader stops after the first JSON value; text after the closing brace other
     # than JSON white space makes the payload invalid.
-    ends_as_object = F.rtrim(payload, F.lit(" \t\n\r")).endswith("}")
-    malformed = (payload.isNull() | p.isNull() | p[CORRUPT_FIELD].isNotNull()
-                 | ~F.coalesce(ends_as_object, F.lit(False))
+    # Such a payload is not valid JSON, so none of its fields count as parsed.
+    valid_end = F.coalesce(F.rtrim(payload, F.lit(" \t\n\r")).endswith("}"), F.lit(False))
+    malformed = (payload.isNull() | p.isNull() | p[CORRUPT_FIELD].isNotNull() | ~valid_end
                  | city_wrong_type | temp_quoted | ts_quoted)
     # A field of the wrong JSON type did not parse, so it is null; the others keep values.
-    return F.struct(F.when(~city_wrong_type, city).alias("city"),
-                    F.when(~temp_quoted, temp).alias("temperature"),
-                    F.when(~ts_quoted, ts).alias("epoch_seconds"),
+    return F.struct(F.when(valid_end & ~city_wrong_type, city).alias("city"),
+                    F.when(valid_end & ~temp_quoted, temp).alias("temperature"),
+                    F.when(valid_end & ~ts_quoted, ts).alias("epoch_seconds"),
                     malformed.alias("malformed"))
 
 
