@@ -88,3 +88,29 @@ def test_reading_feed_never_stops_on_bad_messages(spark, small):
                                f" C | Timestamp: {r['shown_time']}")
         assert len(r["shown_time"]) == 19
     assert any(r["city"] == "None" for r in rows)
+
+
+def test_random_split_of_stored_messages_gives_the_same_tables(spark, small, store, scratch):
+    from pyspark.sql import functions as F
+
+    from meteoflux.streaming.ingest import IngestJob
+    from meteoflux.streaming.store import open_store
+    from meteoflux.sources.tables import table_path
+
+    messages = read_table(spark, small, "weather_messages")
+    # Each message goes to one of three batches by a hash of its position, so offsets
+    # interleave; copies of a position land in the same batch.
+    tagged = messages.withColumn("_b", F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(3)))
+    split = open_store(spark, scratch)
+    split.seed(table_path(small, "reading_log"), table_path(small, "alert_log"))
+    job = IngestJob(split)
+    for b in range(3):
+        job.process_batch(tagged.where(F.col("_b") == b).drop("_b"), b)
+    job.process_batch(tagged.where(F.col("_b") == 1).drop("_b"), 3)   # landed again
+    cols = ["topic", "partition", "offset", "id", "city", "temperature", "timestamp"]
+    assert sorted(map(tuple, split.appended_readings().select(*cols).collect())) == \
+        sorted(map(tuple, store.appended_readings().select(*cols).collect()))
+    assert sorted(map(tuple, split.quarantine().collect())) == sorted(map(tuple, store.quarantine().collect()))
+    m = lambda s: sorted(map(tuple, s.metrics().drop("last_updated").collect()))
+    assert m(split) == m(store)
+    assert split.serving_figures().first() == store.serving_figures().first()
