@@ -21,17 +21,31 @@ def decode_payload(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def read_json(payload: Column) -> Column:
+    """The payload read by Spark's permissive JSON reader with the fixed schema."""
+    return F.from_json(payload, PAYLOAD_DDL,
+                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
+
+
 def parse_payload(payload: Column) -> Column:
     """Parse a payload into struct<city, temperature, epoch_seconds, malformed>.
 
+    See `payload_fields`; on a DataFrame, compute `read_json` as its own column first
+    (as `decode_messages` does) so the JSON is read once per row.
+    """
+    return payload_fields(read_json(payload), payload)
+
+
+def payload_fields(p: Column, payload: Column) -> Column:
+    """struct<city, temperature, epoch_seconds, malformed> from `read_json` output.
+
     Spark's permissive JSON reader keeps the fields that parse and records the raw
     text of a payload that is not one JSON object or whose field has the wrong JSON
     type. A number given as city becomes its text as the JSON reader writes it: '7'
-    for 7, and Java's form for other numbers ('1.0E7' for 10000000.0). It does read a quoted "NaN" as a number and a boolean or object city as
-    text; only those rare rows get an exact type check through a variant parse.
+    for 7, and Java's form for other numbers ('1.0E7' for 10000000.0). The reader does
+    read a quoted "NaN" as a number and a boolean or object city as text; only those
+    rare rows get an exact type check through a variant parse.
     """
-    p = F.from_json(payload, PAYLOAD_DDL,
-                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
     city, temp, ts = p["city"], p["temperature"], p["timestamp"]
     variant = F.try_parse_json(payload)
 
@@ -53,8 +67,7 @@ def parse_payload(payload: Column) -> Column:
 
     temp_quoted, ts_quoted = quoted_special(temp, "temperature"), quoted_special(ts, "timestamp")
     # The reader stops after the first JSON value; text after the closing brace other
-    # than JSON white space makes the payload invalid.
-    # Such a payload is not valid JSON, so none of its fields count as parsed.
+    # than JSON white space makes the payload invalid JSON, so none of its fields count.
     valid_end = F.coalesce(F.rtrim(payload, F.lit(" \t\n\r")).endswith("}"), F.lit(False))
     malformed = (payload.isNull() | p.isNull() | p[CORRUPT_FIELD].isNotNull() | ~valid_end
                  | city_wrong_type | temp_quoted | ts_quoted)

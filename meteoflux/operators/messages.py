@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meteoflux.config import FREEZE_BELOW, HEAT_ABOVE, MAX_CITY_LENGTH
 from meteoflux.functions.alerts import alert_type
 from meteoflux.functions.contract import rejection_reason, to_stored_types
-from meteoflux.functions.payloads import decode_payload, event_time, parse_payload
+from meteoflux.functions.payloads import decode_payload, event_time, payload_fields, read_json
 from meteoflux.schemas import POSITION
 
 
@@ -24,7 +24,9 @@ def decode_messages(messages: DataFrame, high: float = HEAT_ABOVE, low: float =
     """
     df = messages.select(*POSITION, F.col("timestamp").alias("broker_time"), "value",
                          decode_payload(F.col("value")).alias("payload"))
-    df = df.withColumn("_p", parse_payload(F.col("payload")))
+    # The JSON is read once into its own column; the fields are derived from it.
+    df = df.withColumn("_j", read_json(F.col("payload")))
+    df = df.withColumn("_p", payload_fields(F.col("_j"), F.col("payload")))
     df = df.select(*POSITION, "broker_time", "value", "payload",
                    F.col("_p.city").alias("city"), F.col("_p.temperature").alias("temperature"),
                    F.col("_p.epoch_seconds").alias("epoch_seconds"),
@@ -72,11 +74,21 @@ def judged_positions(messages: DataFrame, columns: list[str], **kw) -> DataFrame
     """
     cols = list(dict.fromkeys(POSITION + columns))
     if scan_is_narrow(messages):
-        raw = one_per_position(messages.select(*POSITION, "timestamp", "value"))
-        return decode_messages(raw, **kw).select(*cols)
+        return decode_messages(distinct_raw(messages), **kw).select(*cols)
     return one_per_position(decode_messages(messages, **kw).select(*cols))
 
 
+def distinct_raw(messages: DataFrame) -> DataFrame:
+    """One raw row per position, with a named metric: the number of distinct positions.
+
+    Spark moves no filter below an observed metric, so a filter on decoded columns
+    (accepted rows only, say) stays after the shuffle, where the decode runs in
+    parallel, instead of moving into the few scan tasks.
+    """
+    raw = one_per_position(messages.select(*POSITION, "timestamp", "value"))
+    return raw.observe("distinct_positions", F.count(F.lit(1)).alias("positions"))
+
+
 def accepted_readings(decoded: DataFrame) -> DataFrame:
     """Accepted rows as stored readings: position, city, stored temperature, event time."""
     return decoded.where("accepted").select(

@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 
 from meteoflux.config import FREEZE_BELOW, HEAT_ABOVE, MAX_CITY_LENGTH
 from meteoflux.operators.ids import assign_ids, position_id
-from meteoflux.operators.messages import decode_messages, one_per_position, scan_is_narrow
+from meteoflux.operators.messages import (decode_messages, distinct_raw, one_per_position,
+                                          scan_is_narrow)
 from meteoflux.operators.metrics import averages_from_state, city_state, merge_states, stamp
 from meteoflux.operators.ranges import batch_ranges, drop_seen, merge_ranges, offset_spans
 from meteoflux.schemas import POSITION
@@ -75,8 +76,7 @@ class IngestJob:
                 F.when(~F.col("accepted"), F.col("value")).alias("value")]
         decode = dict(high=self.high, low=self.low, max_city_length=self.max_city_length)
         if scan_is_narrow(messages):
-            raw = one_per_position(messages.select(*POSITION, "timestamp", "value"))
-            batch = decode_messages(raw, **decode).select(*cols)
+            batch = decode_messages(distinct_raw(messages), **decode).select(*cols)
         else:
             batch = one_per_position(decode_messages(messages, **decode).select(*cols))
         fresh = drop_seen(batch, store.seen(), prev.seen_ranges)
