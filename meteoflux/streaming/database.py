@@ -5,6 +5,10 @@ and alerts are appended to database tables, skipping positions the tables alread
 hold (so a batch replayed after a failure adds nothing twice), and the metrics table
 is truncated and refilled so its declared types and key stay. The history the job
 starts from is copied into the tables once, when they are created.
+
+Unlike the Parquet store, database readers can see a batch's rows before its commit
+record is written (Spark's JDBC writer commits per task); a replay still adds none of
+them twice. Connection settings and credentials are arguments of `JdbcTarget`.
 """
 
 from __future__ import annotations

@@ -35,9 +35,9 @@ from meteoflux.operators.messages import (decode_messages, distinct_raw, one_per
                                           scan_is_narrow)
 from meteoflux.operators.metrics import averages_from_state, city_state, merge_states, stamp
 from meteoflux.operators.ranges import batch_ranges, drop_seen, merge_ranges, offset_spans
+from meteoflux.operators.views import global_average
 from meteoflux.schemas import POSITION
 from meteoflux.sources.topic import read_topic_files
-from meteoflux.operators.views import global_average
 from meteoflux.streaming.store import (Commit, TelemetryStore, newest_rows, open_store,
                                        utc_now_text)
 
@@ -108,7 +108,8 @@ class IngestJob:
         attempt = uuid.uuid4().hex
         c = Commit(batch_id=batch_id, attempt=attempt, committed_at="",
                    last_reading_id=prev.last_reading_id, last_alert_id=prev.last_alert_id,
-                   batch_readings=n_read, batch_alerts=n_alert, batch_rejected=int(counts["n"]) - n_read,
+                   batch_readings=n_read, batch_alerts=n_alert,
+                   batch_rejected=int(counts["n"]) - n_read,
                    total_readings=prev.total_readings + n_read,
                    total_alerts=prev.total_alerts + n_alert,
                    state_path=prev.state_path, metrics_path=prev.metrics_path,
