@@ -4,7 +4,8 @@ Each micro-batch (foreachBatch) is applied exactly once to a `TelemetryStore`:
 
 1. decode and judge every message; keep one row per position, and drop positions an
    earlier batch already applied (a broadcast range join against the seen ranges);
-2. persist that batch and count readings, alerts and rejects in one pass;
+2. write that batch once as a staging table, and count readings, alerts and rejects
+   in one pass over it;
 3. write, each to a new attempt folder and as concurrent jobs where independent:
    accepted readings with ids, alerts with ids (only if there are any), rejects with
    their reason and the new seen ranges; then the merged per-city state, a metrics
@@ -25,7 +26,6 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,18 +79,20 @@ class IngestJob:
             batch = decode_messages(distinct_raw(messages), **decode).select(*cols)
         else:
             batch = one_per_position(decode_messages(messages, **decode).select(*cols))
-        fresh = drop_seen(batch, store.seen(), prev.seen_ranges)
-        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+        attempt = uuid.uuid4().hex
         try:
-            self._apply(fresh, batch_id, prev)
+            # The batch's new positions are written once as a staging table in the
+            # attempt folder: the outputs read it, a lost executor costs no recompute
+            # of the decode, and its files are as few as the data needs.
+            staged = store.new_path("staged", batch_id, attempt)
+            drop_seen(batch, store.seen(), prev.seen_ranges).write.parquet(staged)
+            self._apply(store.spark.read.parquet(staged), batch_id, prev, attempt)
         except Exception:
             if self.on_error != "skip":
                 raise
             log.exception("batch %s not stored; skipped as on_error='skip'", batch_id)
-        finally:
-            fresh.unpersist()
 
-    def _apply(self, fresh: DataFrame, batch_id: int, prev: Commit) -> None:
+    def _apply(self, fresh: DataFrame, batch_id: int, prev: Commit, attempt: str) -> None:
         store = self.store
         seed = store.commits()[min(store.commits())]
         base_reading_id, base_alert_id = seed.last_reading_id, seed.last_alert_id
@@ -105,7 +107,6 @@ class IngestJob:
         if counts["n"] == 0:
             return
         n_read, n_alert = int(counts["readings"]), int(counts["alerts"])
-        attempt = uuid.uuid4().hex
         c = Commit(batch_id=batch_id, attempt=attempt, committed_at="",
                    last_reading_id=prev.last_reading_id, last_alert_id=prev.last_alert_id,
                    batch_readings=n_read, batch_alerts=n_alert,
@@ -123,7 +124,7 @@ class IngestJob:
             *POSITION, "city", F.col("stored").alias("temperature"),
             F.col("event_time").alias("timestamp"), "alert_type")
 
-        # Wave 1: everything that reads only the persisted batch, as concurrent jobs.
+        # Wave 1: everything that reads only the staged batch, as concurrent jobs.
         wave = {}
         if n_read:
             c.readings_path = store.new_path("readings", batch_id, attempt)
@@ -176,19 +177,16 @@ class IngestJob:
 
     def _write_seen(self, fresh: DataFrame, c: Commit) -> None:
         store = self.store
-        spans = offset_spans(fresh.select(*POSITION)).persist()
-        try:
-            whole = F.col("_n") == F.col("last_offset") - F.col("first_offset") + 1
-            n_spans, n_whole = spans.agg(F.count(F.lit(1)), F.count_if(whole)).first()
-            if n_whole == n_spans:
-                # Every partition's offsets in this batch form one run (the usual case).
-                new = spans.select("topic", "partition", "first_offset", "last_offset")
-            else:
-                new = batch_ranges(fresh.select(*POSITION))
-            seen = merge_ranges(store.seen().unionByName(new))
-            self._write_counted_seen(seen, c)
-        finally:
-            spans.unpersist()
+        spans = offset_spans(fresh.select(*POSITION))
+        whole = F.col("_n") == F.col("last_offset") - F.col("first_offset") + 1
+        n_spans, n_whole = spans.agg(F.count(F.lit(1)), F.count_if(whole)).first()
+        if n_whole == n_spans:
+            # Every partition's offsets in this batch form one run (the usual case).
+            new = spans.select("topic", "partition", "first_offset", "last_offset")
+        else:
+            new = batch_ranges(fresh.select(*POSITION))
+        seen = merge_ranges(store.seen().unionByName(new))
+        self._write_counted_seen(seen, c)
 
     def _write_counted_seen(self, seen: DataFrame, c: Commit) -> None:
         # The number of ranges is observed while they are written, not by another job.

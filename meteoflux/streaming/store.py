@@ -100,6 +100,13 @@ class Commit:
     alert_log_path: str | None = None
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists, on any Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def newest_rows(df: DataFrame, n: int) -> DataFrame:
     """The `n` newest rows by (timestamp, id), a global top-k."""
     return df.orderBy(F.col("timestamp").desc(), F.col("id").desc()).limit(n)
@@ -128,14 +135,10 @@ class TelemetryStore:
     # ----- commit log ----------------------------------------------------------------
     def load_commits(self) -> dict:
         """Read the commit log (one small record per batch) into the driver."""
-        try:
+        rows = []
+        if path_exists(self.spark, f"{self.root}/commits"):
             rows = (self.spark.read.schema(COMMIT).option("recursiveFileLookup", "true")
                     .json(f"{self.root}/commits").collect())
-        except Exception as e:  # a store without commits yet
-            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                rows = []
-            else:
-                raise
         commits: dict[int, Commit] = {}
         for r in sorted(rows, key=lambda r: (r["batch_id"], r["committed_at"])):
             commits.setdefault(r["batch_id"], Commit(**r.asDict()))
@@ -312,13 +315,10 @@ class SnapshotTable:
     schema: T.StructType
 
     def _pointers(self) -> list:
-        try:
-            rows = (self.spark.read.schema(POINTER)
-                    .option("recursiveFileLookup", "true").json(f"{self.root}/pointers").collect())
-        except Exception as e:
-            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                return []
-            raise
+        if not path_exists(self.spark, f"{self.root}/pointers"):
+            return []
+        rows = (self.spark.read.schema(POINTER)
+                .option("recursiveFileLookup", "true").json(f"{self.root}/pointers").collect())
         return sorted((r["version"], r["written_at"], r["path"]) for r in rows)
 
     def _point(self, version: int, path: str) -> None:
