@@ -4,8 +4,7 @@ Each micro-batch (foreachBatch) is applied exactly once to a `TelemetryStore`:
 
 1. decode and judge every message; keep one row per position, and drop positions an
    earlier batch already applied (a broadcast range join against the seen ranges);
-2. write that batch once as a staging table, and count readings, alerts and rejects
-   in one pass over it;
+2. cache that batch and count readings, alerts and rejects in one pass;
 3. write, each to a new attempt folder and as concurrent jobs where independent:
    accepted readings with ids, alerts with ids (only if there are any), rejects with
    their reason and the new seen ranges; then the merged per-city state, a metrics
@@ -26,6 +25,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +60,8 @@ class IngestJob:
     # "fail": a sink error fails the query, and a restart redoes the batch exactly once.
     # "skip": log the error and go on; the batch's rows are then not stored.
     on_error: str = "fail"
+    # Rows per written file of the readings, alerts and quarantine of a batch.
+    rows_per_file: int = 2_000_000
 
     def _stage(self, name: str, batch_id: int) -> None:
         if self.on_stage is not None:
@@ -80,17 +82,17 @@ class IngestJob:
         else:
             batch = one_per_position(decode_messages(messages, **decode).select(*cols))
         attempt = uuid.uuid4().hex
+        # Cached (memory and disk) while its outputs are written; a lost block is
+        # recomputed from the batch's input.
+        fresh = drop_seen(batch, store.seen(), prev.seen_ranges).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            # The batch's new positions are written once as a staging table in the
-            # attempt folder: the outputs read it, a lost executor costs no recompute
-            # of the decode, and its files are as few as the data needs.
-            staged = store.new_path("staged", batch_id, attempt)
-            drop_seen(batch, store.seen(), prev.seen_ranges).write.parquet(staged)
-            self._apply(store.spark.read.parquet(staged), batch_id, prev, attempt)
+            self._apply(fresh, batch_id, prev, attempt)
         except Exception:
             if self.on_error != "skip":
                 raise
             log.exception("batch %s not stored; skipped as on_error='skip'", batch_id)
+        finally:
+            fresh.unpersist()
 
     def _apply(self, fresh: DataFrame, batch_id: int, prev: Commit, attempt: str) -> None:
         store = self.store
@@ -107,6 +109,9 @@ class IngestJob:
         if counts["n"] == 0:
             return
         n_read, n_alert = int(counts["readings"]), int(counts["alerts"])
+        # A cached plan keeps its shuffle's partition count; the writes read it through
+        # a coalesce sized by rows, so a batch makes few, full files.
+        fresh = fresh.coalesce(max(1, -(-int(counts["n"]) // self.rows_per_file)))
         c = Commit(batch_id=batch_id, attempt=attempt, committed_at="",
                    last_reading_id=prev.last_reading_id, last_alert_id=prev.last_alert_id,
                    batch_readings=n_read, batch_alerts=n_alert,
@@ -124,7 +129,7 @@ class IngestJob:
             *POSITION, "city", F.col("stored").alias("temperature"),
             F.col("event_time").alias("timestamp"), "alert_type")
 
-        # Wave 1: everything that reads only the staged batch, as concurrent jobs.
+        # Wave 1: everything that reads only the cached batch, as concurrent jobs.
         wave = {}
         if n_read:
             c.readings_path = store.new_path("readings", batch_id, attempt)
