@@ -236,3 +236,8 @@ WITH c AS (
 SELECT city, normal_form, readings FROM c
 WHERE normal_form IN (SELECT normal_form FROM c GROUP BY normal_form HAVING count(*) > 1)
 """
+
+# The rebuilt metrics snapshot, stamped with the default as_of of `replace_metrics`.
+REBUILT_METRICS_SQL = MEAN_TEMPERATURE_PER_CITY_SQL.replace(
+    "AS DECIMAL(9,6)) AS avg_temperature",
+    "AS DECIMAL(9,6)) AS avg_temperature, TIMESTAMP '2024-03-01 00:00:00' AS last_updated")

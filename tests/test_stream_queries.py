@@ -114,3 +114,26 @@ def test_random_split_of_stored_messages_gives_the_same_tables(spark, small, sto
     m = lambda s: sorted(map(tuple, s.metrics().drop("last_updated").collect()))
     assert m(split) == m(store)
     assert split.serving_figures().first() == store.serving_figures().first()
+
+
+def test_feed_lines_for_hand_made_messages(spark, scratch):
+    import os
+
+    from messages import message_rows, write_messages
+
+    # Made-up messages for the test: a good one, one without a time, one without a city
+    # and a broken one.
+    payloads = ['{"city":"Oslo","temperature":-3.5,"timestamp":1700000000.9}',
+                '{"city":"Oslo","temperature":21}',
+                '{"temperature":1.0,"timestamp":1700000000}',
+                'not json']
+    folder = os.path.join(scratch, "tables")
+    write_messages(spark, message_rows(payloads), os.path.join(folder, "weather_messages.parquet"))
+    lines = {r["offset"]: r["report"] for r in
+             jobs.reading_feed(spark, folder, as_of="2024-03-31 23:59:59").collect()}
+    assert lines == {
+        0: "City: Oslo | Temperature: -3.5 C | Timestamp: 2023-11-14 22:13:20",
+        1: "City: Oslo | Temperature: 21.0 C | Timestamp: 2024-03-31 23:59:59",
+        2: "City: None | Temperature: 1.0 C | Timestamp: 2023-11-14 22:13:20",
+        3: "City: None | Temperature: None C | Timestamp: 2024-03-31 23:59:59",
+    }
