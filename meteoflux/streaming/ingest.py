@@ -252,6 +252,8 @@ def start_ingest(spark: SparkSession, messages: DataFrame, root: str,
     store = open_store(spark, root)
     store.seed(reading_log_path, alert_log_path)
     job = IngestJob(store, **job_args)
+    if job.database is not None:
+        job.database.seed(store)
     writer = (messages.writeStream.foreachBatch(job.process_batch)
               .option("checkpointLocation", store.checkpoint)
               .queryName(f"ingest-{uuid.uuid4().hex[:8]}"))
