@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meteoflux.session import ensure_checkpoint_dir
+
 
 def newest(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
     """The first `n` rows by `order`, with `position` 1..n.
@@ -26,14 +28,19 @@ def sorted_positions(df: DataFrame, order: list[Column], partitions: int | None
 
     Range-partitions and sorts the rows, numbers them inside each partition, and adds
     the row count of all earlier partitions. Only the per-partition counts (one row per
-    partition) are combined in one place.
+    partition) are combined in one place. The numbered rows are checkpointed (written to
+    the shared checkpoint folder) before they are counted: range bounds come from a
+    sample, and a shuffle may be read differently by two plans, so both uses must read
+    the same materialized rows.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or spark.sparkContext.defaultParallelism
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     ranged = ranged.withColumns({
         "_part": F.spark_partition_id(),
         "_local": F.monotonically_increasing_id() - (F.spark_partition_id().cast("long") * (1 << 33)),
-    })
+    }).checkpoint()
     counts = ranged.groupBy("_part").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
