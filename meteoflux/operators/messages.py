@@ -3,6 +3,8 @@ reduce repeated landings of a message position to one row."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,7 +88,9 @@ def distinct_raw(messages: DataFrame) -> DataFrame:
     parallel, instead of moving into the few scan tasks.
     """
     raw = one_per_position(messages.select(*POSITION, "timestamp", "value"))
-    return raw.observe("distinct_positions", F.count(F.lit(1)).alias("positions"))
+    # A plan may hold several of these (two decoded inputs joined), so names are unique.
+    name = f"distinct_positions_{uuid.uuid4().hex[:12]}"
+    return raw.observe(name, F.count(F.lit(1)).alias("positions"))
 
 
 def accepted_readings(decoded: DataFrame) -> DataFrame:

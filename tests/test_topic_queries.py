@@ -113,3 +113,9 @@ def test_encode_and_publish_round_trip(spark, small):
     assert enc.count() == log.count()
     assert enc.select("id").distinct().count() == log.count()
     assert log.select(ntz_micros(log["timestamp"])).count() == log.count()
+
+
+def test_two_decoded_inputs_can_be_joined(spark, small):
+    a = topic.validate_readings(spark, small)
+    b = topic.classify_alerts(spark, small)
+    assert a.join(b, ["topic", "partition", "offset"]).count() == a.where("accepted").count()
