@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteoflux.llm.byte_bpe import token_digests
+from meteoflux.llm.contamination import find_contamination
 from meteoflux.llm.shards import rendezvous_shard, with_shard_and_slot
 from meteoflux.sources.tables import table_path
 
 SHARDS = 8
+VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,3 +29,29 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return with_shard_and_slot(sized, "doc_id", [1.0] * SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
         rendezvous_shard(F.col("doc_id"), [1.0] * (SHARDS + 1)).alias("grown_shard"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Mark documents that hold passages of ten consecutive words of a benchmark item.
+
+    Returns doc_id, n_words, n_hit (words inside such passages), n_items, items_sha256 (digest of
+    the comma-joined sorted item ids) and contaminated.
+    """
+    documents = spark.read.parquet(table_path(folder, "documents")).select("doc_id", "text")
+    benchmark = spark.read.parquet(table_path(folder, "benchmark"))
+    return find_contamination(documents, benchmark).select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def tokenised_documents(spark: SparkSession, folder: str,
+                        tokenizers: str | None = None) -> DataFrame:
+    """Encode every document with the multilingual byte-level vocabulary and decode it again.
+
+    `tokenizers` is the folder of the vocabulary file, by default the one that the environment
+    variable TOKENIZER_DIR names. Returns doc_id, n_tokens, ids_sha256 and decoded_sha256.
+    """
+    ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    documents = spark.read.parquet(table_path(folder, "documents")).select("doc_id", "text")
+    return token_digests(documents, ranks)
