@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,7 +17,7 @@ SLICE_BYTES = 4 << 20
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """(start, length) row ranges of about `limit` text bytes each, covering all rows."""
-    sizes = pa.compute.fill_null(pa.compute.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(sizes, dtype=np.int64) // limit
     cuts = np.flatnonzero(np.diff(part)) + 1
     bounds = [0, *cuts.tolist(), len(sizes)]
@@ -29,13 +30,15 @@ def utf8_texts(texts: pa.Array) -> list[bytes]:
 
 
 def with_text_columns(df: DataFrame, text: str, added: T.StructType,
-                      compute: Callable[[list[bytes]], list[pa.Array]]) -> DataFrame:
+                      compute: Callable[[list[bytes]], list[pa.Array]],
+                      keep: list[str] | None = None) -> DataFrame:
     """`df` with the columns of `added`, which `compute` gives for a list of texts.
 
-    Every row and column of `df` stays, except columns with an added name, which are replaced.
+    Every row stays, and every column or those in `keep`, except columns with an added name, which
+    are replaced.
     """
     names = [f.name for f in added]
-    kept = [c for c in df.columns if c not in names]
+    kept = [c for c in (df.columns if keep is None else keep) if c not in names]
     text_at = len(kept)
     source = df.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text}`").alias("text to read"))
 

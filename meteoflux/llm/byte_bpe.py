@@ -407,8 +407,9 @@ def encode_texts(documents: DataFrame, ranks_path: str) -> DataFrame:
     return with_text_columns(documents, "text", ENCODED, compute)
 
 
-def token_digests(documents: DataFrame, ranks_path: str) -> DataFrame:
-    """`documents` with n_tokens, ids_sha256 (of the ids as little-endian 32-bit numbers) and
+def token_digests(documents: DataFrame, ranks_path: str,
+                  keep: list[str] | None = None) -> DataFrame:
+    """`documents` (all columns, or those in `keep`) with n_tokens, ids_sha256 (of the ids as little-endian 32-bit numbers) and
     decoded_sha256 (of the bytes that the ids decode to)."""
     vocabulary = read_vocabulary(documents.sparkSession, ranks_path)
 
@@ -419,7 +420,7 @@ def token_digests(documents: DataFrame, ranks_path: str) -> DataFrame:
                 pa.array([digest(ids[a:b]) for a, b in zip(first, first[1:])]),
                 pa.array([digest(decoded[a:b]) for a, b in zip(ends, ends[1:])])]
 
-    return with_text_columns(documents, "text", DIGESTS, compute)
+    return with_text_columns(documents, "text", DIGESTS, compute, keep)
 
 
 def digest(values: np.ndarray) -> str:

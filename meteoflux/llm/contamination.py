@@ -162,8 +162,8 @@ def benchmark_parts(benchmark: DataFrame) -> list[list[tuple[str | None, bytes]]
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame,
-                       window: int = WINDOW_WORDS) -> DataFrame:
-    """`documents` with n_words, n_hit (words inside a benchmark passage) and items.
+                       window: int = WINDOW_WORDS, keep: list[str] | None = None) -> DataFrame:
+    """`documents` (all columns, or those in `keep`) with n_words, n_hit (words inside a benchmark passage) and items.
 
     A passage is `window` consecutive words of an item; an item with fewer words, but not none,
     is one passage. `items` are the ids (as text, sorted, each once) of items with a passage in the
@@ -177,5 +177,5 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame,
     def compute(texts: list[bytes]) -> list[pa.Array]:
         return search_texts(texts, source.value.tables())
 
-    return with_text_columns(documents, "text", FOUND, compute)
+    return with_text_columns(documents, "text", FOUND, compute, keep)
 

@@ -37,9 +37,9 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     Returns doc_id, n_words, n_hit (words inside such passages), n_items, items_sha256 (digest of
     the comma-joined sorted item ids) and contaminated.
     """
-    documents = spark.read.parquet(table_path(folder, "documents")).select("doc_id", "text")
+    documents = spark.read.parquet(table_path(folder, "documents"))
     benchmark = spark.read.parquet(table_path(folder, "benchmark"))
-    return find_contamination(documents, benchmark).select(
+    return find_contamination(documents, benchmark, keep=["doc_id"]).select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"))
@@ -53,5 +53,5 @@ def tokenised_documents(spark: SparkSession, folder: str,
     variable TOKENIZER_DIR names. Returns doc_id, n_tokens, ids_sha256 and decoded_sha256.
     """
     ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    documents = spark.read.parquet(table_path(folder, "documents")).select("doc_id", "text")
-    return token_digests(documents, ranks)
+    documents = spark.read.parquet(table_path(folder, "documents"))
+    return token_digests(documents, ranks, keep=["doc_id"])
