@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflux.llm.byte_bpe import token_digests
 from meteoflux.llm.contamination import find_contamination
 from meteoflux.llm.shards import rendezvous_shard, with_shard_and_slot
+from meteoflux.llm.toxicity import learn_grammar, score_documents
 from meteoflux.sources.tables import table_path
 
 SHARDS = 8
+TOXIC_FROM = 0.3
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -55,3 +57,21 @@ def tokenised_documents(spark: SparkSession, folder: str,
     ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     documents = spark.read.parquet(table_path(folder, "documents"))
     return token_digests(documents, ranks, keep=["doc_id"])
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document's label is kept from learning: a quarter, by a checksum of the id."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity with a grammar learned from three quarters of the labels.
+
+    Returns doc_id, held_out, score (0 to 1) and predicted (1 from a score of 0.3).
+    """
+    documents = spark.read.parquet(table_path(folder, "documents"))
+    labels = spark.read.parquet(table_path(folder, "labels"))
+    grammar = learn_grammar(documents, labels.where(~held_out(F.col("doc_id"))))
+    return score_documents(documents, grammar, keep=["doc_id"]).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
