@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meteoflux.llm.byte_bpe import token_digests
 from meteoflux.llm.contamination import find_contamination
+from meteoflux.llm.near_vectors import near_vectors
 from meteoflux.llm.shards import rendezvous_shard, with_shard_and_slot
 from meteoflux.llm.toxicity import learn_grammar, score_documents
 from meteoflux.sources.tables import table_path
@@ -75,3 +76,8 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     return score_documents(documents, grammar, keep=["doc_id"]).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Link embeddings of one label with a cosine of 0.93 or more; see `near_vectors`."""
+    return near_vectors(spark.read.parquet(table_path(folder, "embeddings")))
