@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meteoflux.llm.byte_bpe import token_digests
 from meteoflux.llm.contamination import find_contamination
+from meteoflux.llm.near_texts import near_texts
 from meteoflux.llm.near_vectors import near_vectors
 from meteoflux.llm.shards import rendezvous_shard, with_shard_and_slot
 from meteoflux.llm.toxicity import learn_grammar, score_documents
@@ -81,3 +82,8 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Link embeddings of one label with a cosine of 0.93 or more; see `near_vectors`."""
     return near_vectors(spark.read.parquet(table_path(folder, "embeddings")))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that are near copies by their runs of five words; see `near_texts`."""
+    return near_texts(spark.read.parquet(table_path(folder, "documents")))
