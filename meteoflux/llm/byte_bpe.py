@@ -388,8 +388,9 @@ def read_vocabulary(spark: SparkSession, path: str):
         return spark.sparkContext.broadcast(Vocabulary([x for x in f.read().splitlines() if x]))
 
 
-def encode_texts(documents: DataFrame, ranks_path: str) -> DataFrame:
-    """`documents` with token_ids and token_starts (each token's first byte in the UTF-8 text).
+def encode_texts(documents: DataFrame, ranks_path: str,
+                 keep: list[str] | None = None) -> DataFrame:
+    """`documents` (all columns, or those in `keep`) with token_ids and token_starts (each token's first byte in the UTF-8 text).
 
     Null and empty texts have no tokens. No special tokens are made; their strings are text.
     """
@@ -404,7 +405,7 @@ def encode_texts(documents: DataFrame, ranks_path: str) -> DataFrame:
         return [pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32())),
                 pa.ListArray.from_arrays(offsets, pa.array(begin, pa.int32()))]
 
-    return with_text_columns(documents, "text", ENCODED, compute)
+    return with_text_columns(documents, "text", ENCODED, compute, keep)
 
 
 def token_digests(documents: DataFrame, ranks_path: str,

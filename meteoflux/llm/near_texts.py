@@ -173,7 +173,8 @@ def filed(documents: DataFrame) -> DataFrame:
 
 def buckets_to_compare(texts: DataFrame) -> DataFrame:
     """(doc_id, bucket) for buckets with several texts; of equal buckets only one is kept."""
-    entries = texts.select("doc_id", F.explode("sketches").alias("bucket")).where("bucket <> 0")
+    entries = texts.select("doc_id", F.explode("sketches").alias("bucket")) \
+        .where("bucket <> 0 AND doc_id IS NOT NULL")
     members = entries.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("who")).where("n > 1")
     chosen = members.groupBy("n", "who").agg(F.min("bucket").alias("bucket")).select("bucket")
@@ -188,7 +189,8 @@ def near_texts(documents: DataFrame, similarity: float = SIMILARITY,
     words in the two are common and in the same order. `component_id` is the smallest doc_id that
     links reach, `kept` marks it, and `copies` counts the rows with the very same text. Case and
     signs between words do not matter, except for equal texts; null and empty texts are equal;
-    texts without words are only linked if equal. Ids must be unique and not null.
+    texts without words are only linked if equal. Ids must be unique; a row without an id is kept,
+    unless its text has a row with an id.
     """
     entries = staged(filed(documents), "filed-texts")
     texts = staged(entries.groupBy("digest").agg(
@@ -205,4 +207,5 @@ def near_texts(documents: DataFrame, similarity: float = SIMILARITY,
         .select("digest", "copies", F.coalesce("component", "doc_id").alias("component_id"))
     return entries.select("doc_id", "digest").join(staged(summary, "text-groups"), "digest") \
         .select("doc_id", "copies", "component_id",
-                (F.col("component_id") == F.col("doc_id")).alias("kept"))
+                F.coalesce(F.col("component_id") == F.col("doc_id"), F.col("component_id").isNull())
+                .alias("kept"))

@@ -99,11 +99,12 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY,
     `vectors` has vec_id (unique), embedding and label. Two vectors are linked if their labels are
     equal and not null, they have equally many numbers, and their cosine (in double precision) is
     at least `similarity`. `component_id` is the smallest vec_id that can be reached, `kept` marks
-    it. A vector that is null, empty, all 0 or has a null or non-finite number links with nothing.
+    it. A vector that is null, empty, all 0 or has a null or non-finite number links with nothing,
+    and so does a row without a vec_id.
     """
     rows = vectors.select("vec_id", F.col("label").cast("string").alias("label"),
                           F.col("embedding").cast("array<double>").alias("vector"))
-    valid = rows.where(F.col("label").isNotNull() & comparable(F.col("vector")))
+    valid = rows.dropna(subset=["vec_id"]).where(F.col("label").isNotNull() & comparable(F.col("vector")))
     # Equal vectors are compared once.
     distinct = staged(valid.groupBy("label", "vector").agg(
         F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies"))
@@ -128,4 +129,4 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY,
     component = F.coalesce("component", "vec_id")
     return rows.select("vec_id").join(linked, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        component.alias("component_id"), (component == F.col("vec_id")).alias("kept"))
+        component.alias("component_id"), F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"))

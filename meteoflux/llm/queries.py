@@ -11,6 +11,8 @@ from meteoflux.llm.byte_bpe import token_digests
 from meteoflux.llm.contamination import find_contamination
 from meteoflux.llm.near_texts import near_texts
 from meteoflux.llm.near_vectors import near_vectors
+from meteoflux.llm.personal_data import (KINDS, count_kind, learn_detector, span_list,
+                                         with_spans)
 from meteoflux.llm.shards import rendezvous_shard, with_shard_and_slot
 from meteoflux.llm.toxicity import learn_grammar, score_documents
 from meteoflux.sources.tables import table_path
@@ -87,3 +89,16 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that are near copies by their runs of five words; see `near_texts`."""
     return near_texts(spark.read.parquet(table_path(folder, "documents")))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Find personal data in every document.
+
+    Returns doc_id, the number of spans that the exact rules find of each kind, base_sha256 (digest
+    of their list) and spans (the list of all spans, kind:start:end).
+    """
+    documents = spark.read.parquet(table_path(folder, "documents")).select("doc_id", "text")
+    found = with_spans(documents, learn_detector(documents))
+    counts = [count_kind("base", kind).alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(span_list("base").cast("binary"), 256)
+                        .alias("base_sha256"), span_list("spans").alias("spans"))
