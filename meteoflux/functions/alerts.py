@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from meteoflux.config import FREEZE_BELOW, FREEZE_LABEL, HEAT_ABOVE, HEAT_LABEL
 
 
-def is_anomaly(temperature: Column, high: float = HEAT_ABOVE, low: float = FREEZE_BELOW) -> Column:
-    return (temperature > F.lit(high)) | (temperature < F.lit(low))
-
-
 def alert_type(temperature: Column, high: float = HEAT_ABOVE, low: float = FREEZE_BELOW,
                heat_label: str = HEAT_LABEL, freeze_label: str = FREEZE_LABEL) -> Column:
     """Heat label above `high`, freeze label below `low`, null for a normal reading.

@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from meteoflux.config import MAX_CITY_LENGTH
 
-# Reject reasons, in the order they are tested; the first that applies is reported.
-REASONS = ("malformed", "missing_city", "city_too_long", "missing_temperature",
-           "bad_temperature", "missing_timestamp", "bad_timestamp")
-
 
 def to_stored_types(temperature: Column) -> Column:
     """Temperature as decimal(5,2): the double's shortest decimal form rounded half away

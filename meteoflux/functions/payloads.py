@@ -12,28 +12,33 @@ EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 MIN_MICROS = -62135596800000000
 MAX_MICROS = 253402300799999999
 
-# Variant type names of the JSON values a city may have: a string or a number.
-CITY_JSON_TYPES = ("STRING", "BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-
 
 def decode_payload(value: Column) -> Column:
     """Message bytes as UTF-8 text; invalid byte sequences become U+FFFD."""
     return F.make_valid_utf8(value.cast("string"))
 
 
+# Python programs print dicts with single quotes; that is not JSON.
+JSON_OPTIONS = {"allowSingleQuotes": "false"}
+
+
 def read_json(payload: Column) -> Column:
     """The payload read by Spark's permissive JSON reader with the fixed schema."""
-    return F.from_json(payload, PAYLOAD_DDL,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
+    return F.from_json(payload, PAYLOAD_DDL, {
+        **JSON_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
 
 
-def parse_payload(payload: Column) -> Column:
-    """Parse a payload into struct<city, temperature, epoch_seconds, malformed>.
+def is_one_value(payload: Column) -> Column:
+    """Whether nothing but white space follows the JSON object that a payload starts with.
 
-    See `payload_fields`; on a DataFrame, compute `read_json` as its own column first
-    (as `decode_messages` does) so the JSON is read once per row.
+    The reader stops after its first value. A flat object ends at its first closing brace; only
+    payloads with text behind that brace are read again, as the single element of an array.
     """
-    return payload_fields(read_json(payload), payload)
+    text = F.rtrim(payload, F.lit(" \t\n\r"))
+    alone = F.size(F.from_json(F.concat(F.lit("["), payload, F.lit("]")),
+                               "array<struct<city:string>>", JSON_OPTIONS)) == 1
+    flat = F.instr(text, "}") == F.length(text)
+    return F.coalesce(F.when(flat, True).when(text.endswith("}"), alone), F.lit(False))
 
 
 def payload_fields(p: Column, payload: Column) -> Column:
@@ -44,31 +49,26 @@ def payload_fields(p: Column, payload: Column) -> Column:
     type. A number given as city becomes its text as the JSON reader writes it: '7'
     for 7, and Java's form for other numbers ('1.0E7' for 10000000.0). The reader does
     read a quoted "NaN" as a number and a boolean or object city as text; only those
-    rare rows get an exact type check through a variant parse.
+    rare rows are read again with the type of each field.
     """
     city, temp, ts = p["city"], p["temperature"], p["timestamp"]
-    variant = F.try_parse_json(payload)
-
-    def json_type(field: str) -> Column:
-        return F.schema_of_variant(F.try_variant_get(variant, f"$.{field}", "variant"))
+    typed = F.from_json(payload, "city variant, temperature variant, timestamp variant",
+                        JSON_OPTIONS)
 
     def quoted_special(x: Column, field: str) -> Column:
         # NaN or an infinity that came from a JSON string rather than a number literal.
         special = F.isnan(x) | (F.abs(x) == float("inf"))
-        return F.when(special, F.coalesce(json_type(field) == "STRING", F.lit(False))) \
-            .otherwise(False)
+        return F.coalesce(F.when(special, F.schema_of_variant(typed[field]) == "STRING"),
+                          F.lit(False))
 
-    city_type = json_type("city")
-    city_looks_structured = city.isin("true", "false") | city.startswith("{") | city.startswith("[")
-    city_wrong_type = F.when(
-        city_looks_structured,
-        F.coalesce(~(city_type.isin(*CITY_JSON_TYPES) | city_type.startswith("DECIMAL")),
-                   F.lit(False))).otherwise(False)
+    looks_structured = city.isin("true", "false") | city.startswith("{") | city.startswith("[")
+    city_type = F.schema_of_variant(typed["city"])
+    city_wrong_type = F.coalesce(F.when(looks_structured, (city_type == "BOOLEAN")
+                                        | city_type.startswith("OBJECT")
+                                        | city_type.startswith("ARRAY")), F.lit(False))
 
     temp_quoted, ts_quoted = quoted_special(temp, "temperature"), quoted_special(ts, "timestamp")
-    # The reader stops after the first JSON value; text after the closing brace other
-    # than JSON white space makes the payload invalid JSON, so none of its fields count.
-    valid_end = F.coalesce(F.rtrim(payload, F.lit(" \t\n\r")).endswith("}"), F.lit(False))
+    valid_end = is_one_value(payload)
     malformed = (payload.isNull() | p.isNull() | p[CORRUPT_FIELD].isNotNull() | ~valid_end
                  | city_wrong_type | temp_quoted | ts_quoted)
     # A field of the wrong JSON type did not parse, so it is null; the others keep values.

@@ -91,10 +91,3 @@ def distinct_raw(messages: DataFrame) -> DataFrame:
     # A plan may hold several of these (two decoded inputs joined), so names are unique.
     name = f"distinct_positions_{uuid.uuid4().hex[:12]}"
     return raw.observe(name, F.count(F.lit(1)).alias("positions"))
-
-
-def accepted_readings(decoded: DataFrame) -> DataFrame:
-    """Accepted rows as stored readings: position, city, stored temperature, event time."""
-    return decoded.where("accepted").select(
-        *POSITION, "city", F.col("stored").alias("temperature"),
-        F.col("event_time").alias("timestamp"))

@@ -230,7 +230,7 @@ SPELLING_VARIANTS_SQL = """
 WITH c AS (
   SELECT city, count(*) AS readings,
          lower(trim(regexp_replace(nfc_normalize(city),
-               '[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+',
+               '[\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+',
                ' ', 'g'))) AS normal_form
   FROM reading_log GROUP BY city)
 SELECT city, normal_form, readings FROM c

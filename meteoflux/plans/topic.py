@@ -11,8 +11,9 @@ from meteoflux.functions.payloads import encode_payload as encode
 from meteoflux.operators import diagnostics
 from meteoflux.operators.messages import judged_positions
 from meteoflux.schemas import POSITION
+from meteoflux.session import new_run_folder
 from meteoflux.sources.tables import read_table
-from meteoflux.sources.topic import readings_as_messages
+from meteoflux.sources.topic import land_readings
 from meteoflux.operators.ids import assign_ids as position_ids
 
 
@@ -105,8 +106,10 @@ def encode_payload(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_readings(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """The messages `sources.topic.publish_readings` writes: one per reading_log row."""
-    return readings_as_messages(read_table(spark, folder, "reading_log"), topic)
+    """Publish the reading log to a topic of landed files, and return the written messages."""
+    landed = land_readings(read_table(spark, folder, "reading_log"),
+                           new_run_folder(spark, "published"), topic)
+    return landed.select("key", "value", "topic")
 
 
 # Reference SQL (DuckDB) for the queries that need no payload parsing.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -32,10 +33,17 @@ def build_session(master: str | None = None, app_name: str = "meteoflux",
     return builder.getOrCreate()
 
 
-def apply_job_conf(spark: SparkSession) -> None:
-    """Apply the runtime SQL settings to an existing session."""
-    for k, v in JOB_CONF.items():
-        spark.conf.set(k, v)
+def share_code(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the driver has it.
+
+    That is enough in local mode and where nodes share the folder; elsewhere install the package
+    on the nodes, or send it with `--py-files`.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    environment = spark.sparkContext.environment
+    known = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if root not in known:
+        environment["PYTHONPATH"] = os.pathsep.join([root, *filter(None, known)])
 
 
 _LOCAL_ROOTS: dict[str, str] = {}

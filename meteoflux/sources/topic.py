@@ -13,6 +13,13 @@ from meteoflux.functions.payloads import encode_payload
 from meteoflux.schemas import MESSAGE
 
 
+# Spark ignores files older than this before the newest file seen (7 days by default).
+NO_AGE_LIMIT = "36500d"
+# Input of one micro-batch unless told otherwise, so that a backlog is not one batch.
+BYTES_PER_TRIGGER = str(64 << 30)
+OFFSETS_PER_TRIGGER = 500_000_000
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a plain file, on any Hadoop-compatible file system."""
     jvm = spark.sparkContext._jvm
@@ -22,9 +29,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def read_topic_kafka(spark: SparkSession, brokers: str, topic: str,
-                     starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None,
+                     starting_offsets: str = "earliest",
+                     max_offsets_per_trigger: int | None = OFFSETS_PER_TRIGGER,
                      options: dict | None = None) -> DataFrame:
-    """Subscribe to `topic`. Stored data needs `earliest`; `latest` skips what is there."""
+    """Subscribe to `topic`. Stored data needs `earliest`; `latest` skips what is there.
+
+    A backlog is read in batches of at most `max_offsets_per_trigger` messages (None: at once).
+    """
     reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", brokers)
               .option("subscribe", topic).option("startingOffsets", starting_offsets))
     if max_offsets_per_trigger:
@@ -38,11 +49,15 @@ def read_topic_files(spark: SparkSession, path: str, max_files_per_trigger: int
     """Stream landed message files (Parquet with the message schema).
 
     `path` is a folder of files, or a single Parquet file, which is streamed from its
-    folder with a file-name filter.
+    folder with a file-name filter. Files are read however old they are: a backfill or a
+    copy may bring files with dates long before those already read. A batch has at most
+    `max_files_per_trigger` files, or about BYTES_PER_TRIGGER if that is not given.
     """
-    reader = spark.readStream.schema(MESSAGE)
+    reader = spark.readStream.schema(MESSAGE).option("maxFileAge", NO_AGE_LIMIT)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
     folder, name = os.path.split(path.rstrip("/"))
     if name.endswith(".parquet") and is_file(spark, path):
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -56,6 +71,20 @@ def readings_as_messages(readings: DataFrame, topic: str = DEFAULT_TOPIC) -> Dat
                            .alias("value"), F.lit(topic).alias("topic"))
 
 
+def land_readings(readings: DataFrame, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Publish readings as files that `read_topic_files` streams, where there is no broker.
+
+    Every task writes one topic partition with offsets from 0. Returns the written messages.
+    """
+    first = F.spark_partition_id().cast("long") * F.lit(1 << 33)
+    readings_as_messages(readings, topic).select(
+        "key", "value", "topic", F.spark_partition_id().alias("partition"),
+        (F.monotonically_increasing_id() - first).alias("offset"),
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType")) \
+        .write.parquet(folder)
+    return readings.sparkSession.read.schema(MESSAGE).parquet(folder)
+
+
 def publish_readings(readings: DataFrame, brokers: str, topic: str = DEFAULT_TOPIC,
                      options: dict | None = None) -> None:
     """Write readings to the topic, each acknowledged by all in-sync replicas, 3 retries."""

@@ -77,18 +77,25 @@ def restart_run(spark: SparkSession, folder: str, files: int = 4) -> TelemetrySt
     return _run(spark, f"{root}/landing/*", root, folder)
 
 
-def failure_run(spark: SparkSession, folder: str, files: int = 3, fail_batch: int = 1,
-                fail_after: str = "alerts") -> TelemetryStore:
-    """Fail batch `fail_batch` right after its `fail_after` write, then restart."""
+def failure_run(spark: SparkSession, folder: str, files: int = 3,
+                fail_batch: int = 0) -> TelemetryStore:
+    """Fail a batch (the first from `fail_batch` on that writes anything) after its first writes
+    and before its metrics and its commit, then restart. Raises if messages were stored without
+    the failure."""
     root = new_run_folder(spark, "failure")
     land_messages(read_table(spark, folder, "weather_messages"), f"{root}/landing/all", files)
 
+    failed = []
+
     def fail(stage: str, batch_id: int) -> None:
-        if batch_id == fail_batch and stage == fail_after:
+        if batch_id >= fail_batch and not failed:
+            failed.append(stage)
             raise InjectedFailure(f"drill failure after the {stage} write of batch {batch_id}")
 
     try:
-        _run(spark, f"{root}/landing/*", root, folder, on_stage=fail)
+        store = _run(spark, f"{root}/landing/*", root, folder, on_stage=fail)
+        if len(store.commits()) > 1:
+            raise RuntimeError("the drill stored batches without making one fail")
     except StreamingQueryException as e:
         if "drill failure" not in str(e):
             raise

@@ -25,7 +25,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +47,11 @@ log = logging.getLogger(__name__)
 STAGES = ("readings", "alerts", "quarantine", "metrics", "serving", "seen", "commit")
 
 
+def write_by_size(rows: DataFrame, path: str) -> None:
+    """Write rows in as many parallel tasks as their measured bytes call for."""
+    rows.hint("rebalance").write.parquet(path)
+
+
 @dataclass
 class IngestJob:
     store: TelemetryStore
@@ -60,8 +65,9 @@ class IngestJob:
     # "fail": a sink error fails the query, and a restart redoes the batch exactly once.
     # "skip": log the error and go on; the batch's rows are then not stored.
     on_error: str = "fail"
-    # Rows per written file of the readings, alerts and quarantine of a batch.
-    rows_per_file: int = 2_000_000
+    # False: keep only the per-city state, its averages and the seen positions; no rows, alerts,
+    # rejects or serving views are written.
+    keep_rows: bool = True
 
     def _stage(self, name: str, batch_id: int) -> None:
         if self.on_stage is not None:
@@ -109,9 +115,6 @@ class IngestJob:
         if counts["n"] == 0:
             return
         n_read, n_alert = int(counts["readings"]), int(counts["alerts"])
-        # A cached plan keeps its shuffle's partition count; the writes read it through
-        # a coalesce sized by rows, so a batch makes few, full files.
-        fresh = fresh.coalesce(max(1, -(-int(counts["n"]) // self.rows_per_file)))
         c = Commit(batch_id=batch_id, attempt=attempt, committed_at="",
                    last_reading_id=prev.last_reading_id, last_alert_id=prev.last_alert_id,
                    batch_readings=n_read, batch_alerts=n_alert,
@@ -131,27 +134,31 @@ class IngestJob:
 
         # Wave 1: everything that reads only the cached batch, as concurrent jobs.
         wave = {}
-        if n_read:
+        if n_read and self.keep_rows:
             c.readings_path = store.new_path("readings", batch_id, attempt)
-            wave["readings"] = lambda: assign_ids(accepted, base_reading_id).select(
-                *POSITION, "id", "city", "temperature", "timestamp").write.parquet(c.readings_path)
-        if n_read and n_alert:
+            wave["readings"] = lambda: write_by_size(assign_ids(accepted, base_reading_id).select(
+                *POSITION, "id", "city", "temperature", "timestamp"), c.readings_path)
+        if n_read and n_alert and self.keep_rows:
             c.alerts_path = store.new_path("alerts", batch_id, attempt)
-            wave["alerts"] = lambda: assign_ids(accepted.where(alerting), base_alert_id).select(
-                *POSITION, "id", "city", "temperature", "alert_type", "timestamp") \
-                .write.parquet(c.alerts_path)
-        if c.batch_rejected:
+            wave["alerts"] = lambda: write_by_size(
+                assign_ids(accepted.where(alerting), base_alert_id).select(
+                    *POSITION, "id", "city", "temperature", "alert_type", "timestamp"),
+                c.alerts_path)
+        if c.batch_rejected and self.keep_rows:
             c.quarantine_path = store.new_path("quarantine", batch_id, attempt)
-            wave["quarantine"] = lambda: fresh.where(~F.col("accepted")).select(
-                *POSITION, "value", "reason").write.parquet(c.quarantine_path)
+            wave["quarantine"] = lambda: write_by_size(fresh.where(~F.col("accepted")).select(
+                *POSITION, "value", "reason"), c.quarantine_path)
         c.seen_path = store.new_path("seen", batch_id, attempt)
         wave["seen"] = lambda: self._write_seen(fresh, c)
         self._run_wave(wave, batch_id)
 
         # Wave 2: state, metrics and serving views, from what wave 1 wrote.
-        if n_read:
+        if n_read and not self.keep_rows:
+            self._write_metrics(c, batch_id, attempt, accepted)
+        elif n_read:
             def metrics_then_kpis():
-                self._write_metrics(c, batch_id, attempt)
+                self._write_metrics(c, batch_id, attempt,
+                                    store.spark.read.parquet(c.readings_path))
                 self._write_kpis(c, batch_id, attempt)
 
             self._run_wave({"metrics": metrics_then_kpis,
@@ -173,7 +180,8 @@ class IngestJob:
     def _run_wave(self, jobs: dict, batch_id: int) -> None:
         """Run independent writes as concurrent Spark jobs; fail if any fails."""
         with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
-            futures = {name: pool.submit(job) for name, job in jobs.items()}
+            futures = {name: pool.submit(inheritable_thread_target(self.store.spark)(job))
+                       for name, job in jobs.items()}
         for name in jobs:
             futures[name].result()
         for name in STAGES:
@@ -200,10 +208,10 @@ class IngestJob:
             .write.parquet(c.seen_path)
         c.seen_ranges = int(counted.get["ranges"])
 
-    def _write_metrics(self, c: Commit, batch_id: int, attempt: str) -> None:
+    def _write_metrics(self, c: Commit, batch_id: int, attempt: str, readings: DataFrame) -> None:
         """Merge this batch's per-city (sum, count) into the state; snapshot the averages."""
         store, spark = self.store, self.store.spark
-        state = merge_states(store.state(), city_state(spark.read.parquet(c.readings_path)))
+        state = merge_states(store.state(), city_state(readings))
         c.state_path = store.new_path("state", batch_id, attempt)
         state.coalesce(1).write.parquet(c.state_path)
         c.metrics_path = store.new_path("metrics", batch_id, attempt)

@@ -4,19 +4,21 @@ shared checkpoint root, and returns a frame over the committed results."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meteoflux.config import LATEST_ALERTS_N, LATEST_READINGS_N
+from meteoflux.config import (FREEZE_LABEL, HEAT_LABEL, LATEST_ALERTS_N, LATEST_READINGS_N,
+                              RECENT_LOG_N, TREND_N)
 from meteoflux.functions.display import format_event_time, reading_report
 from meteoflux.functions.payloads import default_event_time
 from meteoflux.operators.messages import decode_messages, one_per_position
 from meteoflux.operators.metrics import averages_and_counts
-from meteoflux.operators.views import latest_alerts, latest_readings
+from meteoflux.operators.ranking import newest
+from meteoflux.operators.views import latest_alerts, latest_readings, metrics_by_city
 from meteoflux.schemas import POSITION
 from meteoflux.session import new_run_folder
-from meteoflux.sources.tables import table_path
-from meteoflux.sources.topic import read_topic_files
+from meteoflux.sources.tables import read_table, table_path
+from meteoflux.sources.topic import land_readings, read_topic_files
 from meteoflux.streaming.ingest import run_ingest_files
 from meteoflux.streaming.store import TelemetryStore
 
@@ -59,7 +61,8 @@ def batch_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_city_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Per-city running average over the message stream alone (no stored history)."""
-    return averages_and_counts(ingest_folder(spark, folder, with_history=False).state())
+    return averages_and_counts(
+        ingest_folder(spark, folder, with_history=False, keep_rows=False).state())
 
 
 def stream_latest_readings(spark: SparkSession, folder: str, n: int = LATEST_READINGS_N) -> DataFrame:
@@ -85,6 +88,53 @@ def serving_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_folder(spark, folder, max_files_per_trigger=1).kpis()
 
 
+def republish_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the stored reading log to a new topic and ingest it into new, empty tables, as when
+    setting up a second site. Returns what each city has there: readings, avg_temperature,
+    heat_alerts and freeze_alerts."""
+    root = new_run_folder(spark, "second-site")
+    land_readings(read_table(spark, folder, "reading_log"), f"{root}/topic")
+    store = run_ingest_files(spark, f"{root}/topic", f"{root}/store", None, None)
+    readings = store.appended_readings().groupBy("city").agg(F.count(F.lit(1)).alias("readings"))
+    alerts = store.appended_alerts().groupBy("city").agg(
+        F.count_if(F.col("alert_type") == HEAT_LABEL).alias("heat_alerts"),
+        F.count_if(F.col("alert_type") == FREEZE_LABEL).alias("freeze_alerts"))
+    return readings.join(store.metrics(), "city").join(alerts, "city", "left").select(
+        "city", "readings", "avg_temperature",
+        F.coalesce("heat_alerts", F.lit(0)).alias("heat_alerts"),
+        F.coalesce("freeze_alerts", F.lit(0)).alias("freeze_alerts"))
+
+
+def serve_ingested_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Every panel of the dashboard, as of the last commit of an ingest run.
+
+    One row per shown item: panel, position, and the columns that the panel has. Of rows with one
+    timestamp, those that come first by city, temperature and alert type count as newer.
+    """
+    store = ingest_folder(spark, folder)
+    figures = store.serving_figures().select(F.explode(F.create_map(
+        F.lit("total_readings"), F.col("total_readings").cast("double"),
+        F.lit("global_average"), F.col("global_average"),
+        F.lit("active_alerts"), F.col("active_alerts").cast("double"))).alias("panel", "figure")) \
+        .withColumn("position", F.lit(1))
+    cities = metrics_by_city(store.metrics()).withColumnRenamed("avg_temperature", "temperature")
+    ties = [F.col("city").cast("binary"), F.col("temperature")]
+    order = [F.col("timestamp").desc(), *ties]
+    readings = newest(store.reading_log(), TREND_N, order)
+    trend = readings.withColumn("position", (F.count(F.lit(1)).over(
+        Window.partitionBy()) - F.col("position") + 1).cast("int"))
+    alerts = newest(store.alert_log(), LATEST_ALERTS_N, [*order, F.col("alert_type")])
+    panels = {"city_averages": cities, "alerts": alerts, "trend": trend,
+              "log": readings.where(F.col("position") <= RECENT_LOG_N)}
+    rows = figures
+    for name, panel in panels.items():
+        rows = rows.unionByName(panel.drop("id", "last_updated").withColumn("panel", F.lit(name))
+                                .withColumn("temperature", F.col("temperature").cast("decimal(9,6)")),
+                                allowMissingColumns=True)
+    return rows.select("panel", "position", "city", "temperature", "alert_type", "timestamp",
+                       "figure")
+
+
 def _land_stream(spark: SparkSession, stream: DataFrame, purpose: str) -> DataFrame:
     """Write a stream to Parquet (exactly-once file sink) until all input is read, and
     return the landed rows."""

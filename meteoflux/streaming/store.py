@@ -25,6 +25,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, asdict
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -195,7 +196,7 @@ class TelemetryStore:
             .write.parquet(latest_a),
         }
         with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-            futures = {k: pool.submit(f) for k, f in jobs.items()}
+            futures = {k: pool.submit(inheritable_thread_target(spark)(f)) for k, f in jobs.items()}
         done = {k: f.result() for k, f in futures.items()}
         r, a = done["r"], done["a"]
         c = Commit(batch_id=SEED_BATCH, attempt=attempt, committed_at=utc_now_text(),

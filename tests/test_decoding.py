@@ -46,6 +46,14 @@ EDGES = [
     ('{"city":"A","temperature":1.0,', None, None, "malformed"),
     ('{"city":"A","temperature":1.0,"timestamp":1700000000} junk', None, None, "malformed"),
     ('{"city":"A","temperature":1.0,"timestamp":1700000000}\n ', "1.00", None, None),
+    ("{'city':'A','temperature':1.0,'timestamp':1700000000}", None, None, "malformed"),
+    ('{"city":"A","temperature":1.0,"timestamp":1}{"city":"B"}', None, None, "malformed"),
+    ('{"city":"A","temperature":1.0,"timestamp":1} , }', None, None, "malformed"),
+    ('{"city":true,"temperature":NaN,"timestamp":1700000000}', None, None, "malformed"),
+    ('{"city":{"a":1},"temperature":NaN,"timestamp":1700000000}', None, None, "malformed"),
+    ('{"city":true,"temperature":1.0,"timestamp":1,"x":1,"x":2}', None, None, "malformed"),
+    ('{"city":"A","temperature":"NaN","timestamp":NaN}', None, None, "malformed"),
+    ('{"city":"A}","temperature":1.0,"timestamp":1700000000,"x":{}}', "1.00", None, None),
     ('', None, None, "malformed"),
     (None, None, None, "malformed"),
     ('{"city":"' + "x" * 50 + '","temperature":1.0,"timestamp":1700000000}', "1.00", None, None),
