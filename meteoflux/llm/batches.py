@@ -11,10 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meteoflux.session import share_code
+
 # Text bytes handled at once by one task; one longer text is a slice of its own.
 SLICE_BYTES = 4 << 20
 
 
+def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema: T.StructType | str) -> DataFrame:
+    """`df.mapInArrow(run, schema)` where `run` may use this package."""
+    share_code(df.sparkSession)
+    return df.mapInArrow(run, schema)
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """(start, length) row ranges of about `limit` text bytes each, covering all rows."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
@@ -50,4 +59,4 @@ def with_text_columns(df: DataFrame, text: str, added: T.StructType,
                 yield pa.RecordBatch.from_arrays([*part.columns[:text_at], *new], [*kept, *names])
 
     schema = T.StructType([*source.schema.fields[:text_at], *added.fields])
-    return source.mapInArrow(run, schema)
+    return map_batches(source, run, schema)

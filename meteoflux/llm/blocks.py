@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meteoflux.llm.batches import map_batches
 from meteoflux.llm.staging import staged
 
 
@@ -66,5 +67,5 @@ def per_block(rows: DataFrame, columns: list[str], schema: str,
                 if b - a > 1:
                     yield from compare(table.slice(a, b - a)).to_batches()
 
-    return rows.select("block", *columns).repartition("block").sortWithinPartitions("block") \
-        .mapInArrow(run, schema)
+    dealt = rows.select("block", *columns).repartition("block").sortWithinPartitions("block")
+    return map_batches(dealt, run, schema)

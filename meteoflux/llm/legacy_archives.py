@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meteoflux.llm.batches import map_batches
 from meteoflux.llm.staging import staged
 
 # Fields of a record's header line by the version number in the archive's version block.
@@ -150,7 +151,8 @@ def parse_archives(archives: DataFrame, schema: T.StructType,
                     rows, size = [], 0
             yield batch(rows)
 
-    return archives.select("path", "content").mapInArrow(run, T.StructType([f for _, f in columns]))
+    return map_batches(archives.select("path", "content"), run,
+                       T.StructType([f for _, f in columns]))
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteoflux.llm.batches import text_slices, utf8_texts
+from meteoflux.llm.batches import map_batches, text_slices, utf8_texts
 from meteoflux.llm.blocks import in_blocks, per_block
 from meteoflux.llm.components import connected_components
 from meteoflux.llm.staging import staged
@@ -167,8 +167,8 @@ def filed(documents: DataFrame) -> DataFrame:
                     ["doc_id", "digest", "sketches"])
 
     digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
-    return documents.select("doc_id", digest.alias("digest"), "text") \
-        .mapInArrow(run, "doc_id long, digest string, sketches array<long>")
+    return map_batches(documents.select("doc_id", digest.alias("digest"), "text"), run,
+                       "doc_id long, digest string, sketches array<long>")
 
 
 def buckets_to_compare(texts: DataFrame) -> DataFrame:

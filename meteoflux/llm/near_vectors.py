@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meteoflux.llm.batches import map_batches
 from meteoflux.llm.blocks import in_blocks, per_block
 from meteoflux.llm.components import connected_components
 from meteoflux.llm.staging import staged
@@ -59,8 +60,8 @@ def hashed(vectors: DataFrame, bits: int, tables: int) -> DataFrame:
                 [*batch.columns, pa.ListArray.from_arrays(offsets, pa.array(keys.ravel()))],
                 ["first", "label", "copies", "vector", "keys"])
 
-    return vectors.mapInArrow(run, "first long, label string, copies long, vector array<double>, "
-                                   "keys array<long>")
+    return map_batches(vectors, run, "first long, label string, copies long, "
+                                     "vector array<double>, keys array<long>")
 
 
 def compare_block(block: pa.Table, similarity: float) -> pa.Table:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meteoflux.llm.batches import text_slices, utf8_texts, with_text_columns
+from meteoflux.llm.batches import map_batches, text_slices, utf8_texts, with_text_columns
 from meteoflux.llm.staging import staged
 from meteoflux.llm.words import LOW_BYTES, Words, find_words, mix, padded, slice_codes
 
@@ -211,7 +211,7 @@ def per_batch(frame: DataFrame, schema: str,
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in compute(
                     utf8_texts(part.column(0)), toxic)], names)
 
-    return frame.select("text", "toxic").mapInArrow(run, schema)
+    return map_batches(frame.select("text", "toxic"), run, schema)
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
