@@ -198,7 +198,8 @@ def near_texts(documents: DataFrame, similarity: float = SIMILARITY,
         F.first("sketches").alias("sketches")), "distinct-texts")
     rows = staged(in_blocks(buckets_to_compare(texts), "doc_id", block_rows)
                   .select("doc_id", "block", "side"), "text-blocks")
-    links = per_block(rows.join(documents.select("doc_id", "text"), "doc_id"),
+    # A merge join moves the texts once at any size, so what is needed grows with the input.
+    links = per_block(rows.join(documents.select("doc_id", "text").hint("merge"), "doc_id"),
                       ["side", "doc_id", "text"], "a long, b long",
                       lambda block: link_block(block, similarity))
     groups = connected_components(links)
