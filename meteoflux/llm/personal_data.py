@@ -36,13 +36,14 @@ HINTS = {"email": r"@[A-Za-z0-9-]+\.", "ip": r"[0-9]\.[0-9]+\.[0-9]", "card": r"
 # High-recall generators of candidates, plain or disguised.
 AT, DOT = r"(?:@|\x20?[(\[]at[)\]]\x20?)", r"(?:\.|\x20?[(\[](?:dot|\.)[)\]]\x20?)"
 GENERATORS = {
-    "email": rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{{1,64}}{AT}[A-Za-z0-9-]{{1,63}}"
-             rf"(?:{DOT}[A-Za-z0-9-]{{1,63}}){{1,8}}",
+    "email": rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{{1,64}}+{AT}[A-Za-z0-9-]{{1,63}}+"
+             rf"(?:{DOT}[A-Za-z0-9-]{{1,63}}+){{1,8}}",
     "ip": rf"(?<![0-9.])[0-9]{{1,4}}(?:{DOT}[0-9]{{1,4}}){{3}}(?![0-9.])",
     "card": r"(?<![0-9A-Za-z])[0-9]{3,7}(?:[\x20./_-]{0,2}[0-9]{2,7}){2,5}(?![0-9A-Za-z])",
     "phone": r"(?<![0-9A-Za-z])(?:\+|00|\(\+)[0-9](?:[\x20()./-]{0,3}[0-9]){6,16}(?![0-9A-Za-z])",
 }
-GENERATOR_HINT = r"@|[(\[](?:at|dot|\.)[)\]]|[0-9][\x20()./_-]{0,3}[0-9]{2}"
+GENERATOR_HINTS = {"email": r"@|[(\[]at[)\]]", "ip": r"[0-9](?:\.|\x20?[(\[])",
+                   "card": r"[0-9]{3}[\x20./_-]{0,2}[0-9]{2}", "phone": r"[0-9][\x20()./-]{0,3}[0-9]"}
 # Words near personal data, in English, German, French and Spanish.
 CUES = r"(?i)mail|kontakt|contact|phone|tel|call|anruf|appel|llam|card|karte|carte|tarjeta|host|server"
 CONTEXT = 24
@@ -55,6 +56,11 @@ FALSE_SHARE = 0.01
 FEATURES = ["kind", "digits", "groups", "longest", "letters", "luhn", "octets", "cue", "edge"]
 
 
+def has_signs(text: Column) -> Column:
+    """Whether a text has a digit or an `at` sign, plain or disguised; all personal data has."""
+    return text.rlike("[0-9@]") | text.contains("(at)") | text.contains("[at]")
+
+
 def running_totals(numbers: Column) -> Column:
     """For each number of an array the sum of those before it. Blocks keep this near linear."""
     size, nothing = 256, F.array(F.lit(0).cast("long"))
@@ -70,10 +76,12 @@ def running_totals(numbers: Column) -> Column:
 
 
 def with_matches(df: DataFrame, name: str, text: str, pattern: str, hint: str) -> DataFrame:
-    """`df` with the array `name` of all matches (value, start, end), ends exclusive."""
-    may = F.col(text).rlike(hint)
+    """`df` with the array `name` of all matches (value, start, end), ends exclusive.
+
+    Texts where `has_signs` is false, or that do not match `hint`, are not searched."""
+    may = F.col("has_signs") & F.col(text).rlike(hint)
     found = F.when(may, F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
-    gaps = F.when(may & (F.size("found") > 0), F.transform(
+    gaps = F.when(F.size("found") > 0, F.transform(
         F.split(text, pattern, -1), lambda s: F.length(s).cast("long")))
     steps = F.zip_with(F.slice("gaps", 1, F.size("found")), "found",
                        lambda gap, value: gap + F.length(value))
@@ -82,10 +90,11 @@ def with_matches(df: DataFrame, name: str, text: str, pattern: str, hint: str) -
         (m.before + m.gaps + F.length(m.found)).alias("end")))
     some = F.filter(matches, lambda m: m.value.isNotNull())
     return df.withColumn("found", found).withColumn("gaps", gaps) \
-        .withColumn("before", F.when(F.col("gaps").isNotNull(), running_totals(steps))) \
+        .withColumn("steps", F.when(F.col("gaps").isNotNull(), steps)) \
+        .withColumn("before", F.when(F.col("gaps").isNotNull(), running_totals(F.col("steps")))) \
         .withColumn(name, F.when(F.col("gaps").isNotNull(), some).otherwise(
             F.array().cast("array<struct<value:string,start:bigint,end:bigint>>"))) \
-        .drop("found", "gaps", "before")
+        .drop("found", "gaps", "steps", "before")
 
 
 def only_digits(value: Column) -> Column:
@@ -146,7 +155,8 @@ def with_candidates(documents: DataFrame, text: str) -> DataFrame:
                      F.least(m.start, F.lit(CONTEXT)).cast("int")).alias("around")))
 
     for kind in KINDS:
-        documents = with_matches(documents, f"maybe_{kind}", text, GENERATORS[kind], GENERATOR_HINT)
+        documents = with_matches(documents, f"maybe_{kind}", text, GENERATORS[kind],
+                                 GENERATOR_HINTS[kind])
     return documents.withColumn("candidates", F.concat(*map(candidates, KINDS))) \
         .drop(*[f"maybe_{kind}" for kind in KINDS])
 
@@ -184,13 +194,14 @@ class Detector:
         margin = reduce(lambda a, b: a + b, [F.lit(w) * walk(t) for w, t in self.trees])
         return 1 / (1 + F.exp(-2 * margin))
 
-    def accepts(self, candidate: Column) -> Column:
+    def accepts(self, values: Column) -> Column:
+        """Whether a candidate counts, from a struct of its features."""
         if not self.trees or not self.thresholds:
             return F.lit(False)
         bound = F.lit(2.0)
         for kind, lowest in self.thresholds.items():
-            bound = F.when(candidate.kind == kind, lowest).otherwise(bound)
-        return self.score(features(candidate)) >= bound
+            bound = F.when(values.kind == kind, lowest).otherwise(bound)
+        return self.score({name: values[name] for name in FEATURES}) >= bound
 
 
 def read_tree(node) -> object:
@@ -209,8 +220,9 @@ def learn_detector(documents: DataFrame, sample_size: int = SAMPLED_DOCUMENTS) -
     """
     share = min(1.0, sample_size / max(1, documents.count()))
     texts = documents.where(F.pmod(F.xxhash64("doc_id", F.lit("personal data")), F.lit(1_000_000))
-                            < share * 1_000_000).select("text")
-    candidates = with_candidates(texts, "text").select(F.explode("candidates").alias("c")) \
+                            < share * 1_000_000).select("text", has_signs(F.col("text")).alias("has_signs"))
+    # An outer explode: for a plain one Spark would search the texts again to skip empty arrays.
+    candidates = with_candidates(texts, "text").select(F.explode_outer("candidates").alias("c")) \
         .where("c.plain = c.value")
     valid = F.lit(False)
     for i, kind in enumerate(KINDS):
@@ -247,13 +259,18 @@ def with_spans(documents: DataFrame, detector: Detector) -> DataFrame:
     exact rules, at most one of a kind at any place; `spans` adds accepted candidates that do not
     overlap one of them. A null text is empty.
     """
-    whole = documents.withColumn("whole_text", F.coalesce("text", F.lit("")))
+    whole = documents.withColumn("whole_text", F.coalesce("text", F.lit(""))) \
+        .withColumn("has_signs", has_signs(F.col("whole_text")))
     found = with_candidates(with_rule_spans(whole, "whole_text"), "whole_text")
-    added = F.transform(F.filter("candidates", lambda c: ~F.exists(
-        "base", lambda b: (b.start < c.end) & (c.start < b.end)) & detector.accepts(c)),
-        lambda c: F.struct(c.start.alias("start"), c.kind.alias("kind"), c.end.alias("end")))
+    free = F.filter("candidates", lambda c: ~F.exists(
+        "base", lambda b: (b.start < c.end) & (c.start < b.end)))
+    # Features are computed once for each candidate, not at every node of the trees.
+    judged = F.transform(free, lambda c: F.struct(
+        F.struct(c.start.alias("start"), c.kind.alias("kind"), c.end.alias("end")).alias("span"),
+        F.struct(*[x.alias(name) for name, x in features(c).items()]).alias("features")))
+    added = F.transform(F.filter(judged, lambda c: detector.accepts(c.features)), lambda c: c.span)
     return found.withColumn("spans", F.array_sort(F.concat("base", added))) \
-        .drop("whole_text", "candidates")
+        .drop("whole_text", "has_signs", "candidates")
 
 
 def span_list(spans: str) -> Column:
