@@ -390,9 +390,9 @@ def read_vocabulary(spark: SparkSession, path: str):
 
 def encode_texts(documents: DataFrame, ranks_path: str,
                  keep: list[str] | None = None) -> DataFrame:
-    """`documents` (all columns, or those in `keep`) with token_ids and token_starts (each token's first byte in the UTF-8 text).
+    """`documents` (all columns, or those in `keep`) with token_ids and token_starts.
 
-    Null and empty texts have no tokens. No special tokens are made; their strings are text.
+    A token's start is the place of its first byte in the UTF-8 text. Null and empty texts have no tokens. No special tokens are made; their strings are text.
     """
     vocabulary = read_vocabulary(documents.sparkSession, ranks_path)
 
@@ -410,8 +410,11 @@ def encode_texts(documents: DataFrame, ranks_path: str,
 
 def token_digests(documents: DataFrame, ranks_path: str,
                   keep: list[str] | None = None) -> DataFrame:
-    """`documents` (all columns, or those in `keep`) with n_tokens, ids_sha256 (of the ids as little-endian 32-bit numbers) and
-    decoded_sha256 (of the bytes that the ids decode to)."""
+    """`documents` (all columns, or those in `keep`) with n_tokens, ids_sha256 and decoded_sha256.
+
+    The digests are of the ids as little-endian 32-bit numbers, and of the bytes that they decode
+    to. Null and empty texts have no tokens.
+    """
     vocabulary = read_vocabulary(documents.sparkSession, ranks_path)
 
     def compute(texts: list[bytes]) -> list[pa.Array]:

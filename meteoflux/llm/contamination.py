@@ -134,7 +134,7 @@ def search_texts(texts: list[bytes], parts: Iterable[list[TestStrings]]) -> list
 
 
 class Benchmark:
-    """Benchmark items in parts of about PART_BYTES, with the search tables of the last part used."""
+    """Benchmark items in parts of about PART_BYTES, with the tables of the last one used."""
 
     def __init__(self, parts: list[list[tuple[str | None, bytes]]], window: int):
         self.parts, self.window = parts, window
@@ -163,7 +163,9 @@ def benchmark_parts(benchmark: DataFrame) -> list[list[tuple[str | None, bytes]]
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame,
                        window: int = WINDOW_WORDS, keep: list[str] | None = None) -> DataFrame:
-    """`documents` (all columns, or those in `keep`) with n_words, n_hit (words inside a benchmark passage) and items.
+    """`documents` (all columns, or those in `keep`) with n_words, n_hit and items.
+
+    `n_hit` counts the words inside a benchmark passage.
 
     A passage is `window` consecutive words of an item; an item with fewer words, but not none,
     is one passage. `items` are the ids (as text, sorted, each once) of items with a passage in the

@@ -181,6 +181,58 @@ def buckets_to_compare(texts: DataFrame) -> DataFrame:
     return entries.join(staged(chosen, "text-buckets"), "bucket")
 
 
+def in_parts(rows: DataFrame, most: int) -> DataFrame:
+    """`rows` (doc_id, bucket) with parts, part, block and side: a bucket is cut into parts of about
+    `most` rows, and every part is a block of its own."""
+    sizes = staged(rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most)
+                   .select("bucket", F.ceil(F.col("n") / most).cast("int").alias("parts")),
+                   "large-buckets")
+    part = F.pmod(F.xxhash64("doc_id", "bucket"), F.col("parts")).cast("int")
+    return rows.join(sizes, "bucket", "left").withColumn("part", F.coalesce(part, F.lit(0))) \
+        .withColumn("parts", F.coalesce("parts", F.lit(1))) \
+        .withColumn("block", F.xxhash64("bucket", "part")).withColumn("side", F.lit(0))
+
+
+def across_parts(rows: DataFrame, groups: DataFrame, most: int) -> DataFrame:
+    """Blocks (doc_id, block, side) for the texts of large buckets that their own part left apart.
+
+    Copies of one text form one group by now, also across parts, as their parts differ from table
+    to table. Only texts outside of a bucket's largest group are compared further: with that group
+    and with each other. So a bucket full of copies costs little more than its rows.
+    """
+    group = F.coalesce("component", "doc_id")
+    placed = rows.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
+        .select("doc_id", "bucket", group.alias("group"))
+    counts = placed.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("n"))
+    largest = counts.groupBy("bucket").agg(
+        F.max(F.struct("n", "group")).alias("top"), F.sum("n").alias("n")).select(
+        "bucket", F.col("top.group").alias("top"),
+        F.ceil(F.col("top.n") * 2 / most).cast("int").alias("top_parts"),
+        F.ceil((F.col("n") - F.col("top.n")) * 2 / most).cast("int").alias("rest_parts")) \
+        .where("rest_parts > 0")
+    placed = staged(placed.join(staged(largest, "largest-groups"), "bucket"), "placed-texts")
+    is_top, draw = F.col("group") == F.col("top"), F.xxhash64("doc_id", F.lit("across"))
+    own = F.pmod(draw, F.when(is_top, F.col("top_parts")).otherwise(F.col("rest_parts")))
+    others = F.when(is_top, F.col("rest_parts")).otherwise(F.col("top_parts"))
+    with_top = placed.select("doc_id", "bucket", is_top.alias("is_top"), own.cast("int").alias("own"),
+                             F.explode(F.sequence(F.lit(0), others - 1)).alias("other"))
+    top_part = F.when(F.col("is_top"), F.col("own")).otherwise(F.col("other"))
+    rest_part = F.when(F.col("is_top"), F.col("other")).otherwise(F.col("own"))
+    rest = in_blocks(placed.where(~is_top).select("doc_id", "bucket"), "doc_id", most)
+    return with_top.select("doc_id", F.xxhash64("bucket", F.lit("top"), top_part, rest_part)
+                           .alias("block"), F.col("is_top").cast("int").alias("side")) \
+        .unionByName(rest.select("doc_id", "block", "side"))
+
+
+def links_in_blocks(documents: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
+    """The links that `link_block` finds in all blocks of `rows` (doc_id, block, side)."""
+    # A merge join moves the texts once at any size, so what is needed grows with the input.
+    texts = rows.select("doc_id", "block", "side").join(
+        documents.select("doc_id", "text").hint("merge"), "doc_id")
+    return per_block(texts, ["side", "doc_id", "text"], "a long, b long",
+                     lambda block: link_block(block, similarity))
+
+
 def near_texts(documents: DataFrame, similarity: float = SIMILARITY,
                block_rows: int = BLOCK_ROWS) -> DataFrame:
     """doc_id, copies, component_id and kept for every row of `documents` (doc_id, text).
@@ -196,12 +248,12 @@ def near_texts(documents: DataFrame, similarity: float = SIMILARITY,
     texts = staged(entries.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"),
         F.first("sketches").alias("sketches")), "distinct-texts")
-    rows = staged(in_blocks(buckets_to_compare(texts), "doc_id", block_rows)
-                  .select("doc_id", "block", "side"), "text-blocks")
-    # A merge join moves the texts once at any size, so what is needed grows with the input.
-    links = per_block(rows.join(documents.select("doc_id", "text").hint("merge"), "doc_id"),
-                      ["side", "doc_id", "text"], "a long, b long",
-                      lambda block: link_block(block, similarity))
+    rows = staged(in_parts(buckets_to_compare(texts), block_rows), "text-parts")
+    links = staged(links_in_blocks(documents, rows, similarity), "text-links")
+    cut = rows.where("parts > 1")
+    if not cut.isEmpty():
+        across = staged(across_parts(cut, connected_components(links), block_rows), "text-blocks")
+        links = links.unionByName(links_in_blocks(documents, across, similarity))
     groups = connected_components(links)
     summary = texts.select("digest", "doc_id", "copies").join(
         groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \

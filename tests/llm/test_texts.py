@@ -22,7 +22,7 @@ def words_of(rng, n, vocabulary=2000):
     return [f"w{rng.randrange(vocabulary)}" for _ in range(n)]
 
 
-def test_tokens_are_those_of_the_reference_encoder(frame, vocabulary_path):
+def test_tokens_equal_those_of_tiktoken(frame, vocabulary_path):
     with open(vocabulary_path) as f:
         bpe = ByteBpe.from_ranks(f.read().splitlines())
     encoder = tiktoken.Encoding("plain", pat_str=SPLIT, mergeable_ranks=bpe.rank, special_tokens={})
