@@ -8,6 +8,7 @@ Layout under `root`:
   latest_readings/, latest_alerts/  newest rows of the logs, kept for serving
   kpis/                             the serving figures after each batch
   commits/                          one record per committed batch
+  summaries/                        all records up to a batch in one file, now and then
   checkpoint/                       the streaming query's offsets
 
 Every write goes to a folder of its own, `<table>/batch_id=<b>/attempt=<uuid>`, and
@@ -21,6 +22,7 @@ and alert log) stays where it is and is read together with the appended rows.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, asdict
@@ -108,6 +110,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def child_names(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """What follows `prefix` in the names of a folder's entries that start with it."""
+    if not path_exists(spark, path):
+        return []
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+    names = [s.getPath().getName() for s in found]
+    return [n.removeprefix(prefix) for n in names if n.startswith(prefix)]
+
+
 def newest_rows(df: DataFrame, n: int) -> DataFrame:
     """The `n` newest rows by (timestamp, id), a global top-k."""
     return df.orderBy(F.col("timestamp").desc(), F.col("id").desc()).limit(n)
@@ -123,7 +135,10 @@ class TelemetryStore:
     root: str
     keep_readings: int = LATEST_READINGS_N
     keep_alerts: int = LATEST_ALERTS_N
+    # Batches after which the commit records so far are written as one file.
+    summary_every: int = 200
     _commits: dict = field(default_factory=dict)
+    _summed: int | None = None
 
     # ----- paths -------------------------------------------------------------------
     @property
@@ -135,11 +150,17 @@ class TelemetryStore:
 
     # ----- commit log ----------------------------------------------------------------
     def load_commits(self) -> dict:
-        """Read the commit log (one small record per batch) into the driver."""
-        rows = []
-        if path_exists(self.spark, f"{self.root}/commits"):
-            rows = (self.spark.read.schema(COMMIT).option("recursiveFileLookup", "true")
-                    .json(f"{self.root}/commits").collect())
+        """Read the commit log into the driver: the newest summary and the records after it."""
+        summaries = [int(n) for n in child_names(self.spark, f"{self.root}/summaries", "upto=")
+                     if path_exists(self.spark, f"{self.root}/summaries/upto={n}/_SUCCESS")]
+        self._summed = max(summaries, default=None)
+        paths = [f"{self.root}/commits/batch_id={n}" for n in child_names(
+            self.spark, f"{self.root}/commits", "batch_id=")
+            if self._summed is None or int(n) > self._summed]
+        if self._summed is not None:
+            paths.append(f"{self.root}/summaries/upto={self._summed}")
+        rows = self.spark.read.schema(COMMIT).option("recursiveFileLookup", "true") \
+            .json(paths).collect() if paths else []
         commits: dict[int, Commit] = {}
         for r in sorted(rows, key=lambda r: (r["batch_id"], r["committed_at"])):
             commits.setdefault(r["batch_id"], Commit(**r.asDict()))
@@ -162,6 +183,17 @@ class TelemetryStore:
         literal_rows(self.spark, [tuple(asdict(c).values())], COMMIT) \
             .write.mode("errorifexists").json(path)
         self._commits[c.batch_id] = c
+        if c.batch_id - (SEED_BATCH if self._summed is None else self._summed) >= self.summary_every:
+            self._write_summary(c.batch_id)
+
+    def _write_summary(self, upto: int) -> None:
+        """Write all commit records so far as one file. A summary that is cut short has no
+        success mark and is passed over."""
+        path = f"{self.root}/summaries/upto={upto}"
+        if not path_exists(self.spark, path):
+            lines = [(json.dumps(asdict(c)),) for c in self._commits.values()]
+            self.spark.createDataFrame(lines, "value string").coalesce(1).write.text(path)
+        self._summed = upto
 
     # ----- seeding -------------------------------------------------------------------
     def seed(self, reading_log_path: str | None, alert_log_path: str | None) -> Commit:
@@ -288,14 +320,12 @@ class TelemetryStore:
 
     def batch_totals(self) -> DataFrame:
         """Sums of the per-batch counts over all committed batches (one row)."""
-        rows = [(c.batch_readings, c.batch_alerts, c.batch_rejected)
-                for b, c in self._commits.items() if b != SEED_BATCH]
-        df = literal_rows(self.spark, rows, T.StructType([
+        batches = [c for b, c in self._commits.items() if b != SEED_BATCH]
+        totals = (sum(c.batch_readings for c in batches), sum(c.batch_alerts for c in batches),
+                  sum(c.batch_rejected for c in batches))
+        return literal_rows(self.spark, [totals], T.StructType([
             T.StructField("readings", T.LongType()), T.StructField("alerts", T.LongType()),
             T.StructField("rejected", T.LongType())]))
-        return df.agg(F.coalesce(F.sum("readings"), F.lit(0)).cast("bigint").alias("readings"),
-                      F.coalesce(F.sum("alerts"), F.lit(0)).cast("bigint").alias("alerts"),
-                      F.coalesce(F.sum("rejected"), F.lit(0)).cast("bigint").alias("rejected"))
 
 
 def open_store(spark: SparkSession, root: str) -> TelemetryStore:

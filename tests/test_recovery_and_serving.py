@@ -1,5 +1,6 @@
 """Late files, recovery against a clean run, publishing and serving what a job stored."""
 
+import dataclasses
 import os
 import time
 
@@ -12,6 +13,7 @@ from meteoflux.sources.tables import read_table
 from meteoflux.sources.topic import land_readings, read_topic_files
 from meteoflux.streaming import batch_jobs, drills, jobs
 from meteoflux.streaming.ingest import run_ingest_files
+from meteoflux.streaming.store import open_store
 
 POSITION_AND_READING = ["topic", "partition", "offset", "city", "temperature", "timestamp"]
 
@@ -107,3 +109,17 @@ def test_restored_alerts_are_missing_no_more(spark, small, scratch):
     whole = upkeep.restore_alert_log(readings, alerts, f"{scratch}/new")
     assert upkeep.lost_alerts(readings, whole).count() == 0
     assert whole.select("id").distinct().count() == whole.count()
+
+
+def test_a_long_commit_log_is_read_from_its_summary(spark, small, scratch):
+    first = batch_jobs.append_batch(spark, small, root=scratch)
+    last = first.last_commit()
+    first.summary_every = 3
+    for batch in range(1, 9):  # made-up records of batches that stored nothing new
+        first.write_commit(dataclasses.replace(last, batch_id=batch, readings_path=None,
+                                               alerts_path=None, quarantine_path=None,
+                                               batch_readings=0, batch_alerts=0, batch_rejected=0))
+    again = open_store(spark, scratch)
+    assert again._summed == 8 and again.commits() == first.commits()
+    assert content(again.reading_log(), ["id"]) == content(first.reading_log(), ["id"])
+    assert again.batch_totals().first() == first.batch_totals().first()
