@@ -14,7 +14,10 @@ from meteoflux.llm.near_vectors import near_vectors
 from meteoflux.llm.personal_data import (KINDS, count_kind, learn_detector, span_list,
                                          with_spans)
 from meteoflux.llm.shards import rendezvous_shard, with_shard_and_slot
+from meteoflux.llm.staging import staged
 from meteoflux.llm.toxicity import learn_grammar, score_documents
+from meteoflux.llm.vector_codes import encode_vectors
+from meteoflux.operators.joins import join_small
 from meteoflux.sources.tables import table_path
 
 SHARDS = 8
@@ -102,3 +105,17 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     counts = [count_kind("base", kind).alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(span_list("base").cast("binary"), 256)
                         .alias("base_sha256"), span_list("spans").alias("spans"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Compress every embedding to 16 codes; see `encode_vectors`.
+
+    Returns vec_id, code, error, label_error (the errors of the same label together) and
+    codebooks_sha256.
+    """
+    codes = staged(encode_vectors(spark.read.parquet(table_path(folder, "embeddings"))),
+                   "vector-codes")
+    label = F.struct("label")  # equal for null labels too
+    totals = codes.groupBy(label.alias("same")).agg(F.sum("error").alias("label_error"))
+    return join_small(codes.withColumn("same", label), totals, "same").select(
+        "vec_id", "code", "error", "label_error", "codebooks_sha256")
