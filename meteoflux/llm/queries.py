@@ -13,6 +13,7 @@ from meteoflux.llm.near_texts import near_texts
 from meteoflux.llm.near_vectors import near_vectors
 from meteoflux.llm.personal_data import (KINDS, count_kind, learn_detector, span_list,
                                          with_spans)
+from meteoflux.llm.quality_rules import judge_quality
 from meteoflux.llm.shards import rendezvous_shard, with_shard_and_slot
 from meteoflux.llm.staging import staged
 from meteoflux.llm.toxicity import learn_grammar, score_documents
@@ -119,3 +120,10 @@ def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
     totals = codes.groupBy(label.alias("same")).agg(F.sum("error").alias("label_error"))
     return join_small(codes.withColumn("same", label), totals, "same").select(
         "vec_id", "code", "error", "label_error", "codebooks_sha256")
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge the quality of every document; see `judge_quality`."""
+    return judge_quality(spark.read.parquet(table_path(folder, "documents"))).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "distance")
