@@ -1,9 +1,10 @@
 """Find near copies among texts with order-sensitive minimum hashing, and group them.
 
 A text is seen as its runs of five words, where repeats of a run are told apart by their number. In
-each of several tables, a text is filed under the four runs that come first in a random order of
+each of several tables, a text is filed under the two runs that come first in a random order of
 all runs, written in text order, so texts meet if they share many runs in the same order. Texts
-that met are aligned: a link needs 0.8 of all their runs to be common and in the same order.
+that met are aligned: for a link, insertions, removals and replacements of at most 0.15 of the
+longer text's words must turn one text into the other.
 """
 
 from __future__ import annotations
@@ -20,27 +21,29 @@ from meteoflux.llm.batches import map_batches, text_slices, utf8_texts
 from meteoflux.llm.blocks import in_blocks, per_block
 from meteoflux.llm.components import connected_components
 from meteoflux.llm.staging import staged
-from meteoflux.llm.words import MIX_A, MIX_B, find_words, mix
+from meteoflux.llm.words import MIX_A, MIX_B, Words, find_words, mix
 
 RUN_WORDS = 5
-SIMILARITY = 0.8
-# Runs in a table's entry, and tables. Two texts at the threshold meet in one of them with a
-# chance of 1 - (1 - 0.8^4)^16 = 0.9998.
-SAMPLED_RUNS, TABLES = 4, 16
+SIMILARITY = 0.85
+# Runs in a table's entry, and tables. If every tenth word differs, 0.42 of all runs are common, and
+# such texts meet with a chance of 1 - (1 - 0.42^2)^24 = 0.99. At the threshold, where 0.28 are, it
+# is 0.86 if the changes are scattered, and more if they come together.
+SAMPLED_RUNS, TABLES = 2, 24
+# Texts only meet if the logarithms of their lengths fall into one step of a table's scale.
+LENGTH_STEP = 0.4
 BLOCK_ROWS = 1_000
 SALTS = mix(np.arange(1, TABLES + 1, dtype=np.uint64) * MIX_A)
 
 
-def word_runs(texts: list[bytes], size: int = RUN_WORDS) -> tuple[np.ndarray, np.ndarray]:
+def word_runs(words: Words, size: int = RUN_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """(a code of each labelled run of words, first run of each text and the end).
 
     A text with fewer words than `size`, but not none, is one run.
     """
-    words = find_words(texts)
     count = np.diff(words.first)
     runs = np.maximum(count - size + 1, np.minimum(count, 1))
     first = np.concatenate([[0], np.cumsum(runs)])
-    text = np.repeat(np.arange(len(texts)), runs)
+    text = np.repeat(np.arange(len(count)), runs)
     at = np.arange(first[-1]) - first[text] + words.first[text]
     padded = np.append(words.code, np.zeros(size, np.uint64))
     codes = np.zeros(len(at), np.uint64)
@@ -61,8 +64,9 @@ def word_runs(texts: list[bytes], size: int = RUN_WORDS) -> tuple[np.ndarray, np
 
 def sketches(texts: list[bytes]) -> np.ndarray:
     """Per text and table, a code of the sampled runs in text order (0 for texts without words)."""
-    codes, first = word_runs(texts)
+    codes, first = word_runs(find_words(texts))
     runs = np.diff(first)
+    length = np.log(np.maximum(runs, 1)) / LENGTH_STEP
     text = np.repeat(np.arange(len(texts)), runs)
     out = np.zeros((len(texts), TABLES), np.int64)
     # Only the lowest hashes can be sampled: about 32 of each text are looked at, or all.
@@ -80,7 +84,7 @@ def sketches(texts: list[bytes]) -> np.ndarray:
         chosen = near[np.sort(order[rank < SAMPLED_RUNS])]
         owner = text[chosen]
         place = np.arange(len(chosen)) - np.searchsorted(owner, np.arange(len(texts)))[owner]
-        code = np.full(len(texts), salt)
+        code = mix(np.floor(length + table / TABLES).astype(np.uint64) * MIX_A + salt)
         for k in range(SAMPLED_RUNS):
             here = place == k
             code[owner[here]] = mix(code[owner[here]] * MIX_A + codes[chosen[here]])
@@ -88,23 +92,63 @@ def sketches(texts: list[bytes]) -> np.ndarray:
     return out
 
 
-def aligned_runs(a: np.ndarray, b: np.ndarray, wanted: int) -> int:
-    """How many common runs of two texts are in the same order, found inside a band.
-
-    If `wanted` runs can be aligned at all, none of them moves by more places than the band is wide.
+def longest_chain(numbers: np.ndarray) -> np.ndarray:
+    """Where the longest increasing chain of `numbers` has its members."""
+    if (numbers[1:] > numbers[:-1]).all():
+        return np.arange(len(numbers))
+    ends: list[int] = []  # the smallest last number of a chain of each length, and where it is
+    at, before = [], []
+    for i, x in enumerate(numbers.tolist()):
+        k = bisect_left(ends, x)
+        before.append(at[k - 1] if k else -1)
+        ends[k:k + 1], at[k:k + 1] = [x], [i]
+    chain = [at[-1]]
+    while before[chain[-1]] >= 0:
+        chain.append(before[chain[-1]])
+    return np.array(chain[::-1])
+
+
+def edit_distance(a: np.ndarray, b: np.ndarray) -> int:
+    """The fewest insertions, removals and replacements that turn `a` into `b`."""
+    if len(a) > len(b):
+        a, b = b, a
+    if len(a) < 2:
+        return len(b) - int(len(a) == 1 and (b == a[0]).any())
+    places = np.arange(len(b) + 1)
+    row = places
+    for i, x in enumerate(a.tolist()):
+        step = np.minimum(row[1:] + 1, row[:-1] + (b != x))
+        row = np.minimum.accumulate(np.concatenate([[i + 1], step]) - places) + places
+    return int(row[-1])
+
+
+def edits_apart(a: np.ndarray, b: np.ndarray, runs_a: np.ndarray, runs_b: np.ndarray,
+                most: int) -> int:
+    """How many word edits lie between two texts, or some number above `most`.
+
+    Common runs of words are aligned first, inside a band: none of them moves by more places than
+    there are edits. Only what lies between aligned runs is compared word by word.
     """
-    _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    band = max(len(a), len(b)) - wanted
-    near = np.abs(at_a - at_b) <= band
+    _, at_a, at_b = np.intersect1d(runs_a, runs_b, assume_unique=True, return_indices=True)
+    near = np.abs(at_a - at_b) <= most
+    if not near.any():
+        return most + 1
     order = np.argsort(at_a[near])
-    moved = at_b[near][order]
-    if (moved[1:] > moved[:-1]).all():
-        return len(moved)
-    ends: list[int] = []  # the smallest last position of an ordered chain of each length
-    for x in moved.tolist():
-        k = bisect_left(ends, x)
-        ends[k:k + 1] = [x]
-    return len(ends)
+    at_a, at_b = at_a[near][order], at_b[near][order]
+    chain = longest_chain(at_b)
+    at_a, at_b = at_a[chain], at_b[chain]
+    width = min(RUN_WORDS, len(a), len(b))
+    step_a, step_b = np.diff(at_a), np.diff(at_b)
+    close = np.minimum(step_a, step_b) <= width
+    edits = int(np.abs(step_a - step_b)[close].sum())
+    gaps = [(at_a[i] + width, at_a[i + 1], at_b[i] + width, at_b[i + 1])
+            for i in np.flatnonzero(~close)]
+    for x, y, u, v in [(0, at_a[0], 0, at_b[0]), *gaps,
+                       (at_a[-1] + width, len(a), at_b[-1] + width, len(b))]:
+        if edits + abs((y - x) - (v - u)) > most:
+            return most + 1
+        edits += edit_distance(a[x:y], b[u:v])
+    return edits
 
 
 def common_runs(codes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -132,21 +176,22 @@ def link_block(block: pa.Table, similarity: float) -> pa.Table:
     Two texts that are joined by others already need no link of their own.
     """
     ids, side = block["doc_id"].to_numpy(), block["side"].to_numpy()
-    codes, first = word_runs(utf8_texts(block["text"].combine_chunks()))
-    common, size = common_runs(codes, first), np.diff(first)
-    near = common >= similarity * (size[:, None] + size[None, :] - common) - 1e-6
-    near &= common > 0
+    words = find_words(utf8_texts(block["text"].combine_chunks()))
+    codes, first = word_runs(words)
+    own = [words.code[x:y] for x, y in zip(words.first, words.first[1:])]
+    runs = [codes[x:y] for x, y in zip(first, first[1:])]
+    common, length = common_runs(codes, first), np.diff(words.first)
+    longer = np.maximum(length[:, None], length[None, :])
+    most = np.floor((1 - similarity) * longer + 1e-9)
+    # An edit changes at most as many runs as a run has words.
+    near = (common > 0) & (common >= longer - RUN_WORDS + 1 - RUN_WORDS * most)
     if side.any():
         near &= side[:, None] != side[None, :]
     root = np.arange(len(ids))
     links = []
     for i, j in zip(*np.nonzero(np.triu(near, 1))):
-        if root[i] == root[j]:
-            continue
-        both = int(size[i] + size[j])
-        wanted = int(np.ceil(similarity * both / (1 + similarity) - 1e-9))
-        if aligned_runs(codes[first[i]:first[i + 1]], codes[first[j]:first[j + 1]],
-                        wanted) >= wanted:
+        if root[i] != root[j] and edits_apart(own[i], own[j], runs[i], runs[j],
+                                              int(most[i, j])) <= most[i, j]:
             links.append((ids[i], ids[j]))
             root[root == root[j]] = root[i]
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
@@ -237,8 +282,8 @@ def near_texts(documents: DataFrame, similarity: float = SIMILARITY,
                block_rows: int = BLOCK_ROWS) -> DataFrame:
     """doc_id, copies, component_id and kept for every row of `documents` (doc_id, text).
 
-    Texts are linked if they are equal, or if at least `similarity` of the different runs of five
-    words in the two are common and in the same order. `component_id` is the smallest doc_id that
+    Texts are linked if they are equal, or if word edits for at most 1 - `similarity` of the longer
+    text's words turn one into the other. `component_id` is the smallest doc_id that
     links reach, `kept` marks it, and `copies` counts the rows with the very same text. Case and
     signs between words do not matter, except for equal texts; null and empty texts are equal;
     texts without words are only linked if equal. Ids must be unique; a row without an id is kept,

@@ -67,38 +67,45 @@ def test_benchmark_passages_are_found_like_by_brute_force(frame):
             len(w), len(hit), sorted(found - {None})), text
 
 
+def word_edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a):
+        last, row[0] = row[0], i + 1
+        for j, y in enumerate(b):
+            last, row[j + 1] = row[j + 1], min(last + (x != y), row[j] + 1, row[j + 1] + 1)
+    return row[-1]
+
+
 def test_near_copies_are_grouped_like_by_brute_force(frame):
     rng = random.Random(9)
     texts = []
     for _ in range(60):  # originals, each with copies that differ in more and more words
-        words = words_of(rng, rng.randrange(40, 300))
-        for changes in (0, 0, 1, 2, 4, 8):
+        words = words_of(rng, rng.randrange(40, 150))
+        for share in (0, 0, 0.02, 0.05, 0.1, 0.25):
             copy = list(words)
-            for _ in range(changes):
-                copy[rng.randrange(len(copy))] = f"new{rng.randrange(10 ** 6)}"
+            for _ in range(int(len(words) * share)):
+                k = rng.randrange(len(copy))
+                copy[k:k + rng.randrange(2)] = [f"new{rng.randrange(10 ** 6)}"] * rng.randrange(1, 2)
             texts.append(" ".join(copy))
-    texts += ["", None, "one two", "One, two!", "one three", "x" * 100_000, "?", "!"]
-    runs = []
-    for text in texts:
-        w, seen, out = WORD.findall((text or "").lower()), {}, set()
-        for k in range(max(len(w) - 4, min(len(w), 1))):
-            run = tuple(w[k:k + 5])
-            seen[run] = seen.get(run, 0) + 1
-            out.add((run, seen[run]))
-        runs.append(out)
-    root = list(range(len(texts)))
-    for i in range(len(texts)):
-        for j in range(i):
-            common = len(runs[i] & runs[j])
-            if (texts[i] or "") == (texts[j] or "") or common and common >= 0.8 * (
-                    len(runs[i]) + len(runs[j]) - common):
-                a, b = root[i], root[j]
-                root = [min(a, b) if x in (a, b) else x for x in root]
-    rows = [(i, t, "x") for i, t in enumerate(texts)]
+    odd = ["", None, "one two", "One, two!", "one three", "x" * 100_000, "?", "!"]
+    links = []
+    for first in range(0, len(texts), 6):  # texts of different originals have no run in common
+        words = [WORD.findall(t) for t in texts[first:first + 6]]
+        links += [(first + i, first + j) for i in range(6) for j in range(i) if word_edits(
+            words[i], words[j]) <= 0.15 * max(len(words[i]), len(words[j]))]
+    rows = [(i, t, "x") for i, t in enumerate(texts + odd)]
     for block_rows in (1000, 4):  # whole buckets, and buckets in several blocks
         got = near_texts(frame(rows, DOCS), block_rows=block_rows).collect()
-        assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(root))
+        group = {r["doc_id"]: r["component_id"] for r in got}
+        assert sum(group[i] == group[j] for i, j in links) >= 0.98 * len(links)
         assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got)
+        linked = {frozenset(link) for link in links}
+        for i in range(len(texts)):  # no false links: every member has a link inside its group
+            assert group[i] // 6 == i // 6
+            assert group[i] == i or any(frozenset((i, j)) in linked and group[j] == group[i]
+                                        for j in range(i // 6 * 6, i // 6 * 6 + 6))
+        n = len(texts)
+        assert [group[n + i] - n for i in range(8)] == [0, 0, 2, 2, 4, 5, 6, 7]
     assert near_texts(frame([], DOCS)).count() == 0
 
 
