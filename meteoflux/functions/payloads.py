@@ -32,11 +32,19 @@ def is_one_value(payload: Column) -> Column:
     """Whether nothing but white space follows the JSON object that a payload starts with.
 
     The reader stops after its first value. A flat object ends at its first closing brace; only
-    payloads with text behind that brace are read again, as the single element of an array.
+    payloads with text behind that brace are read again: as the single element of a list, and as a
+    field that another one follows. Text that closes the one early is an error in the other.
     """
+    def read_inside(before: str, after: str, fields: str) -> Column:
+        return F.from_json(F.concat(F.lit(before), payload, F.lit(after)),
+                           f"{fields}, {CORRUPT_FIELD} string",
+                           {**JSON_OPTIONS, "columnNameOfCorruptRecord": CORRUPT_FIELD})
+
     text = F.rtrim(payload, F.lit(" \t\n\r"))
-    alone = F.size(F.from_json(F.concat(F.lit("["), payload, F.lit("]")),
-                               "array<struct<city:string>>", JSON_OPTIONS)) == 1
+    listed = read_inside('{"list":[', "]}", "list array<struct<city:string>>")
+    followed = read_inside('{"first":', ',"last":1}', "last int")
+    alone = (F.size(listed["list"]) == 1) & (followed["last"] == 1) & \
+        listed[CORRUPT_FIELD].isNull() & followed[CORRUPT_FIELD].isNull()
     flat = F.instr(text, "}") == F.length(text)
     return F.coalesce(F.when(flat, True).when(text.endswith("}"), alone), F.lit(False))
 

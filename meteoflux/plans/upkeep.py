@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from meteoflux.functions.alerts import alert_type
 from meteoflux.functions.text import city_normal_form
 from meteoflux.session import new_run_folder
 from meteoflux.sources.tables import read_table
+from meteoflux.streaming.store import child_names, path_exists
 
 
 def city_hourly_extremes(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,23 +71,27 @@ def lost_alerts(readings: DataFrame, alerts: DataFrame) -> DataFrame:
         .where("missing > 0")
 
 
-def restore_alert_log(readings: DataFrame, alerts: DataFrame, path: str) -> DataFrame:
-    """Write the alerts that `alerts` lacks to a new folder, with ids above all old ones, and
-    return the whole log: the old rows and the new ones."""
+def stored_alerts(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """The folder's alert log with the alerts that were restored under `root`."""
+    alerts = read_table(spark, folder, "alert_log")
+    parts = [f"{root}/restored-alerts/part-{name}"
+             for name in child_names(spark, f"{root}/restored-alerts", "part-")]
+    whole = [part for part in parts if path_exists(spark, f"{part}/_SUCCESS")]
+    return alerts.unionByName(spark.read.schema(alerts.schema).parquet(*whole)) if whole else alerts
+
+
+def restore_lost_alerts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Append the alerts that failed batches never stored to the alert log, and return which were
+    missing. New rows are kept under `root` (a new folder if not given), with ids above all old ones,
+    so a second run with the same root finds nothing missing."""
+    root = root or new_run_folder(spark, "alert-log")
+    alerts = stored_alerts(spark, folder, root)
     last = alerts.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    lost_alerts(readings, alerts).withColumn("copy", F.explode(F.sequence(F.lit(1), "missing"))) \
+    path = f"{root}/restored-alerts/part-{uuid.uuid4().hex}"
+    lost_alerts(read_table(spark, folder, "reading_log"), alerts) \
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "missing"))) \
         .select((F.monotonically_increasing_id() + last + 1).alias("id"), "city", "temperature",
                 "alert_type", "timestamp").write.parquet(path)
-    return alerts.unionByName(alerts.sparkSession.read.schema(alerts.schema).parquet(path))
-
-
-def restore_lost_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the alerts that failed batches never stored to a new part of the alert log, and
-    return which were missing."""
-    readings = read_table(spark, folder, "reading_log")
-    alerts = read_table(spark, folder, "alert_log")
-    path = new_run_folder(spark, "restored-alerts")
-    restore_alert_log(readings, alerts, path)
     keys = ["city", "temperature", "alert_type", "timestamp"]
     return spark.read.schema(alerts.schema).parquet(path).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("missing"))

@@ -41,6 +41,30 @@ CITY_METRICS = T.StructType([
 
 POSITION = ["topic", "partition", "offset"]
 
+POSITIONS = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+])
+
+# Accepted readings of a batch, as running tables summarise them.
+ACCEPTED = T.StructType(POSITIONS.fields + [
+    T.StructField("city", T.StringType()),
+    T.StructField("temperature", T.DecimalType(5, 2)),
+    T.StructField("timestamp", T.TimestampNTZType()),
+    T.StructField("alert_type", T.StringType()),
+    T.StructField("broker_time", T.TimestampType()),
+])
+
+ALERT_NOTICES = T.StructType([
+    T.StructField("notice_id", T.LongType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.LongType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("alert_type", T.StringType()),
+    T.StructField("sent_at", T.TimestampType()),
+])
+
 # Readings and alerts appended by the ingest job keep their source position.
 APPENDED_READING = T.StructType(
     [T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),

@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meteoflux.config import DEFAULT_TOPIC
 from meteoflux.functions.payloads import encode_payload
@@ -46,14 +47,20 @@ def read_topic_kafka(spark: SparkSession, brokers: str, topic: str,
 
 
 def read_topic_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream landed message files (Parquet with the message schema).
+    """Stream landed message files (Parquet with the message schema); see `stream_files`."""
+    return stream_files(spark, path, MESSAGE, max_files_per_trigger)
+
+
+def stream_files(spark: SparkSession, path: str, schema: StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream landed Parquet files.
 
     `path` is a folder of files, or a single Parquet file, which is streamed from its
     folder with a file-name filter. Files are read however old they are: a backfill or a
     copy may bring files with dates long before those already read. A batch has at most
     `max_files_per_trigger` files, or about BYTES_PER_TRIGGER if that is not given.
     """
-    reader = spark.readStream.schema(MESSAGE).option("maxFileAge", NO_AGE_LIMIT)
+    reader = spark.readStream.schema(schema).option("maxFileAge", NO_AGE_LIMIT)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     else:

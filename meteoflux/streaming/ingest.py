@@ -19,11 +19,13 @@ seeded once from the history, so no batch rescans the history.
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -36,13 +38,15 @@ from meteoflux.operators.messages import (decode_messages, distinct_raw, one_per
 from meteoflux.operators.metrics import averages_from_state, city_state, merge_states, stamp
 from meteoflux.operators.ranges import batch_ranges, drop_seen, merge_ranges, offset_spans
 from meteoflux.operators.views import global_average
-from meteoflux.schemas import POSITION
+from meteoflux.schemas import MESSAGE, POSITION
 from meteoflux.sources.topic import read_topic_files
-from meteoflux.streaming.store import (Commit, TelemetryStore, newest_rows, open_store,
-                                       utc_now_text)
+from meteoflux.streaming.store import (Commit, RunningTable, TelemetryStore, newest_rows,
+                                       open_store, path_exists, utc_now_text)
 
 log = logging.getLogger(__name__)
 
+# Parts of a running table that are kept before they are merged.
+PARTS_TO_MERGE = 16
 # Stages after which `on_stage` is called, in order.
 STAGES = ("readings", "alerts", "quarantine", "metrics", "serving", "seen", "commit")
 
@@ -63,11 +67,13 @@ class IngestJob:
     # Optional database copy of the three tables (meteoflux.streaming.database).
     database: object | None = None
     # "fail": a sink error fails the query, and a restart redoes the batch exactly once.
-    # "skip": log the error and go on; the batch's rows are then not stored.
+    # "skip": log the error, set the batch's messages aside and go on; `replay_skipped` stores them.
     on_error: str = "fail"
     # False: keep only the per-city state, its averages and the seen positions; no rows, alerts,
     # rejects or serving views are written.
     keep_rows: bool = True
+    # Further summaries of all readings, committed together with the rest of each batch.
+    tables: tuple[RunningTable, ...] = ()
 
     def _stage(self, name: str, batch_id: int) -> None:
         if self.on_stage is not None:
@@ -75,32 +81,55 @@ class IngestJob:
 
     def process_batch(self, messages: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of topic rows; safe to call again with the same id."""
-        store = self.store
-        if store.is_committed(batch_id):
+        # Batches that the store added itself moved the numbers of those that follow.
+        number = batch_id + self.store.last_commit().own_batches
+        if self.store.is_committed(number):
             return
-        prev = store.last_commit()
+        try:
+            self._store_messages(messages, number)
+        except Exception:
+            if self.on_error != "skip":
+                raise
+            path = self.store.new_path("skipped", number, uuid.uuid4().hex)
+            messages.select(*MESSAGE.fieldNames()).write.parquet(path)
+            log.exception("batch %s not stored; its messages are kept in %s", batch_id, path)
+
+    def replay_skipped(self) -> None:
+        """Store what skipped batches held. Messages that are stored already are passed over, so
+        this can be repeated. No stream may write to the store meanwhile."""
+        path = f"{self.store.root}/skipped"
+        if path_exists(self.store.spark, path):
+            messages = self.store.spark.read.schema(MESSAGE) \
+                .option("recursiveFileLookup", "true").parquet(path)
+            self._store_messages(messages, self.store.last_commit().batch_id + 1, own=True)
+
+    def _store_messages(self, messages: DataFrame, number: int, own: bool = False) -> None:
+        prev = self.store.last_commit()
         # Message bytes are kept for rejected rows only, which go to the quarantine.
         cols = [*POSITION, "city", "stored", "event_time", "reason", "accepted", "alert_type",
+                *(["broker_time"] if self.tables else []),
                 F.when(~F.col("accepted"), F.col("value")).alias("value")]
         decode = dict(high=self.high, low=self.low, max_city_length=self.max_city_length)
         if scan_is_narrow(messages):
             batch = decode_messages(distinct_raw(messages), **decode).select(*cols)
         else:
             batch = one_per_position(decode_messages(messages, **decode).select(*cols))
-        attempt = uuid.uuid4().hex
+        self.store_decoded(drop_seen(batch, self.store.seen(), prev.seen_ranges), number, own)
+
+    def store_decoded(self, fresh: DataFrame, number: int, own: bool = False,
+                      repaired: bool = False) -> None:
+        """Store decoded messages as one batch. `own`: the batch is not one of the stream's.
+        `repaired`: their positions are known already, and they leave the quarantine."""
         # Cached (memory and disk) while its outputs are written; a lost block is
         # recomputed from the batch's input.
-        fresh = drop_seen(batch, store.seen(), prev.seen_ranges).persist(StorageLevel.MEMORY_AND_DISK)
+        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self._apply(fresh, batch_id, prev, attempt)
-        except Exception:
-            if self.on_error != "skip":
-                raise
-            log.exception("batch %s not stored; skipped as on_error='skip'", batch_id)
+            self._apply(fresh, number, self.store.last_commit(), uuid.uuid4().hex, own, repaired)
         finally:
             fresh.unpersist()
 
-    def _apply(self, fresh: DataFrame, batch_id: int, prev: Commit, attempt: str) -> None:
+    def _apply(self, fresh: DataFrame, batch_id: int, prev: Commit, attempt: str, own: bool,
+               repaired: bool) -> None:
         store = self.store
         seed = store.commits()[min(store.commits())]
         base_reading_id, base_alert_id = seed.last_reading_id, seed.last_alert_id
@@ -123,14 +152,16 @@ class IngestJob:
                    total_alerts=prev.total_alerts + n_alert,
                    state_path=prev.state_path, metrics_path=prev.metrics_path,
                    latest_readings_path=prev.latest_readings_path,
-                   latest_alerts_path=prev.latest_alerts_path)
+                   latest_alerts_path=prev.latest_alerts_path,
+                   own_batches=prev.own_batches + own, running=prev.running)
         if counts["last_reading_id"] is not None:
             c.last_reading_id = max(prev.last_reading_id, int(counts["last_reading_id"]))
         if counts["last_alert_id"] is not None:
             c.last_alert_id = max(prev.last_alert_id, int(counts["last_alert_id"]))
         accepted = fresh.where("accepted").select(
             *POSITION, "city", F.col("stored").alias("temperature"),
-            F.col("event_time").alias("timestamp"), "alert_type")
+            F.col("event_time").alias("timestamp"), "alert_type",
+            *(["broker_time"] if self.tables else []))
 
         # Wave 1: everything that reads only the cached batch, as concurrent jobs.
         wave = {}
@@ -148,9 +179,20 @@ class IngestJob:
             c.quarantine_path = store.new_path("quarantine", batch_id, attempt)
             wave["quarantine"] = lambda: write_by_size(fresh.where(~F.col("accepted")).select(
                 *POSITION, "value", "reason"), c.quarantine_path)
-        c.seen_path = store.new_path("seen", batch_id, attempt)
-        wave["seen"] = lambda: self._write_seen(fresh, c)
+        if repaired:
+            c.seen_path, c.seen_ranges = prev.seen_path, prev.seen_ranges
+            c.repaired_path = store.new_path("repaired", batch_id, attempt)
+            wave["repaired"] = lambda: write_by_size(fresh.select(*POSITION), c.repaired_path)
+        else:
+            c.seen_path = store.new_path("seen", batch_id, attempt)
+            wave["seen"] = lambda: self._write_seen(fresh, c)
+        parts = prev.running_parts()
+        if n_read:
+            for table in self.tables:
+                path = store.new_path(f"running/{table.name}", batch_id, attempt)
+                wave[table.name] = partial(self._write_running, table, accepted, parts, path)
         self._run_wave(wave, batch_id)
+        c.running = json.dumps(parts)
 
         # Wave 2: state, metrics and serving views, from what wave 1 wrote.
         if n_read and not self.keep_rows:
@@ -188,6 +230,19 @@ class IngestJob:
             if name in jobs:
                 self._stage(name, batch_id)
 
+    def _write_running(self, table: RunningTable, accepted: DataFrame, parts: dict[str, list[str]],
+                       path: str) -> None:
+        """Add a batch's summary to a running table. Now and then the parts so far become one, so
+        that a batch costs about what it holds, and readers find few parts."""
+        store, old = self.store, parts.get(table.name, [])
+        rows = table.summarise(accepted)
+        if not old and table.with_history:
+            rows = rows.unionByName(table.summarise(store.history()))
+        if len(old) >= PARTS_TO_MERGE:
+            rows, old = table.merge(rows.unionByName(store.spark.read.parquet(*old))), []
+        rows.write.parquet(path)
+        parts[table.name] = [*old, path]
+
     def _write_seen(self, fresh: DataFrame, c: Commit) -> None:
         store = self.store
         spans = offset_spans(fresh.select(*POSITION))

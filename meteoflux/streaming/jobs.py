@@ -135,7 +135,7 @@ def serve_ingested_dashboard(spark: SparkSession, folder: str) -> DataFrame:
                        "figure")
 
 
-def _land_stream(spark: SparkSession, stream: DataFrame, purpose: str) -> DataFrame:
+def land_stream(spark: SparkSession, stream: DataFrame, purpose: str) -> DataFrame:
     """Write a stream to Parquet (exactly-once file sink) until all input is read, and
     return the landed rows."""
     root = new_run_folder(spark, purpose)
@@ -150,7 +150,7 @@ def _land_stream(spark: SparkSession, stream: DataFrame, purpose: str) -> DataFr
 def read_topic(spark: SparkSession, folder: str) -> DataFrame:
     """The topic read as a stream from its earliest position, one row per position."""
     stream = read_topic_files(spark, table_path(folder, "weather_messages"))
-    return one_per_position(_land_stream(spark, stream, "topic"))
+    return one_per_position(land_stream(spark, stream, "topic"))
 
 
 def reading_feed(spark: SparkSession, folder: str, as_of: str = "2024-03-31 23:59:59") -> DataFrame:
@@ -162,6 +162,6 @@ def reading_feed(spark: SparkSession, folder: str, as_of: str = "2024-03-31 23:5
                      shown.alias("shown_time"))
     lines = lines.withColumn("report", reading_report(F.col("city"), F.col("temperature"),
                                                       F.col("shown_time")))
-    return one_per_position(_land_stream(spark, lines, "feed"))
+    return one_per_position(land_stream(spark, lines, "feed"))
 
 

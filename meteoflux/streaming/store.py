@@ -9,6 +9,9 @@ Layout under `root`:
   kpis/                             the serving figures after each batch
   commits/                          one record per committed batch
   summaries/                        all records up to a batch in one file, now and then
+  running/                          summaries of all readings that a job was asked to keep
+  repaired/                         positions of messages that left the quarantine
+  skipped/                          messages of batches that failed and were skipped
   checkpoint/                       the streaming query's offsets
 
 Every write goes to a folder of its own, `<table>/batch_id=<b>/attempt=<uuid>`, and
@@ -24,6 +27,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, asdict
 
@@ -59,6 +63,9 @@ COMMIT = T.StructType([
     T.StructField("kpis_path", T.StringType()),
     T.StructField("reading_log_path", T.StringType()),
     T.StructField("alert_log_path", T.StringType()),
+    T.StructField("own_batches", T.LongType()),
+    T.StructField("repaired_path", T.StringType()),
+    T.StructField("running", T.StringType()),
 ])
 
 SEED_BATCH = -1
@@ -101,6 +108,18 @@ class Commit:
     kpis_path: str | None = None
     reading_log_path: str | None = None
     alert_log_path: str | None = None
+    # Batches so far that the store added itself, between those of the stream.
+    own_batches: int = 0
+    # Positions whose messages left the quarantine with this batch.
+    repaired_path: str | None = None
+    # Running tables as JSON: name to the folders that together hold it.
+    running: str | None = None
+
+    def __post_init__(self) -> None:
+        self.own_batches = self.own_batches or 0
+
+    def running_parts(self) -> dict[str, list[str]]:
+        return json.loads(self.running or "{}")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -129,6 +148,19 @@ def utc_now_text() -> str:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
 
 
+@dataclass(frozen=True)
+class RunningTable:
+    """A summary of all readings that the ingest job keeps up to date.
+
+    `summarise` turns accepted readings (schemas.ACCEPTED) into rows, and `merge` makes one summary
+    of the rows of several batches. Any split of the readings must give the same after merging.
+    """
+    name: str
+    summarise: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
+    with_history: bool = False
+
+
 @dataclass
 class TelemetryStore:
     spark: SparkSession
@@ -261,11 +293,37 @@ class TelemetryStore:
     def appended_readings(self, upto: int | None = None) -> DataFrame:
         return self._appended("readings_path", schemas.APPENDED_READING, upto)
 
+    def batch_readings(self, batch_id: int) -> DataFrame:
+        """What one batch appended to the reading log; nothing if it did not commit."""
+        commit = self._commits.get(batch_id)
+        if commit is None or not commit.readings_path:
+            return empty_frame(self.spark, schemas.APPENDED_READING)
+        return self.spark.read.schema(schemas.APPENDED_READING).parquet(commit.readings_path)
+
     def appended_alerts(self, upto: int | None = None) -> DataFrame:
         return self._appended("alerts_path", schemas.APPENDED_ALERT, upto)
 
     def quarantine(self, upto: int | None = None) -> DataFrame:
-        return self._appended("quarantine_path", schemas.QUARANTINE, upto)
+        """Rejected messages, without those that a later batch repaired."""
+        rows = self._appended("quarantine_path", schemas.QUARANTINE, upto)
+        if not any(c.repaired_path for b, c in self._commits.items() if upto is None or b <= upto):
+            return rows
+        repaired = self._appended("repaired_path", schemas.POSITIONS, upto)
+        return rows.join(repaired, schemas.POSITION, "left_anti").select(*rows.columns)
+
+    def running_table(self, table: RunningTable, upto: int | None = None) -> DataFrame:
+        """A running table over all readings up to a commit."""
+        parts = self._as_of(upto).running_parts().get(table.name)
+        if parts:
+            return table.merge(self.spark.read.parquet(*parts))
+        return table.merge(table.summarise(self.history() if table.with_history else
+                                           empty_frame(self.spark, schemas.ACCEPTED)))
+
+    def history(self) -> DataFrame:
+        """The reading log that the store started from, in the form of accepted readings."""
+        log = self._base(self._commits[SEED_BATCH].reading_log_path, schemas.READING_LOG)
+        return log.select(*[F.col(f.name) if f.name in log.columns else
+                            F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.ACCEPTED])
 
     def reading_log(self, upto: int | None = None) -> DataFrame:
         """The logical reading log: the history plus every committed appended row."""

@@ -49,6 +49,8 @@ EDGES = [
     ("{'city':'A','temperature':1.0,'timestamp':1700000000}", None, None, "malformed"),
     ('{"city":"A","temperature":1.0,"timestamp":1}{"city":"B"}', None, None, "malformed"),
     ('{"city":"A","temperature":1.0,"timestamp":1} , }', None, None, "malformed"),
+    ('{"city":"A","temperature":1.0,"timestamp":1}], [{"x":1}', None, None, "malformed"),
+    ('{"city":"A","temperature":1.0,"timestamp":1},"last":1}, {"x":{}}', None, None, "malformed"),
     ('{"city":true,"temperature":NaN,"timestamp":1700000000}', None, None, "malformed"),
     ('{"city":{"a":1},"temperature":NaN,"timestamp":1700000000}', None, None, "malformed"),
     ('{"city":true,"temperature":1.0,"timestamp":1,"x":1,"x":2}', None, None, "malformed"),

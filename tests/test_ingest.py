@@ -180,6 +180,12 @@ def test_skip_policy_logs_and_goes_on(spark, scratch):
     job.process_batch(frames[2], 1)
     assert 0 not in store.commits() and 1 in store.commits()
     assert store.reading_log().count() == 3
+    job.on_stage = None
+    for _ in range(2):  # the second time changes nothing
+        job.replay_skipped()
+        check_totals(store, EXPECTED[2])
+    job.process_batch(frames[3], 2)  # the stream goes on
+    check_totals(open_store(spark, scratch), EXPECTED[3])
 
 
 def test_batches_with_offset_gaps_are_applied_once(spark, scratch):

@@ -104,11 +104,13 @@ def test_command_line_serves_what_was_ingested(spark, small, scratch, capfd):
 
 
 def test_restored_alerts_are_missing_no_more(spark, small, scratch):
-    readings, alerts = (read_table(spark, small, t) for t in ("reading_log", "alert_log"))
-    assert upkeep.lost_alerts(readings, alerts).count() > 0
-    whole = upkeep.restore_alert_log(readings, alerts, f"{scratch}/new")
-    assert upkeep.lost_alerts(readings, whole).count() == 0
+    alerts = read_table(spark, small, "alert_log")
+    missing = upkeep.restore_lost_alerts(spark, small, scratch)
+    assert missing.count() > 0
+    whole = upkeep.stored_alerts(spark, small, scratch)
+    assert whole.count() == alerts.count() + missing.agg({"missing": "sum"}).first()[0]
     assert whole.select("id").distinct().count() == whole.count()
+    assert upkeep.restore_lost_alerts(spark, small, scratch).count() == 0
 
 
 def test_a_long_commit_log_is_read_from_its_summary(spark, small, scratch):
