@@ -3,8 +3,8 @@
 A text is seen as its runs of five words, where repeats of a run are told apart by their number. In
 each of several tables, a text is filed under the two runs that come first in a random order of
 all runs, written in text order, so texts meet if they share many runs in the same order. Texts
-that met are aligned: for a link, insertions, removals and replacements of at most 0.15 of the
-longer text's words must turn one text into the other.
+that met are aligned: for a link, insertions, removals and replacements of at most a tenth of
+the longer text's words must turn one text into the other.
 """
 
 from __future__ import annotations
@@ -24,10 +24,9 @@ from meteoflux.llm.staging import staged
 from meteoflux.llm.words import MIX_A, MIX_B, Words, find_words, mix
 
 RUN_WORDS = 5
-SIMILARITY = 0.85
-# Runs in a table's entry, and tables. If every tenth word differs, 0.42 of all runs are common, and
-# such texts meet with a chance of 1 - (1 - 0.42^2)^24 = 0.99. At the threshold, where 0.28 are, it
-# is 0.86 if the changes are scattered, and more if they come together.
+SIMILARITY = 0.9
+# Runs in a table's entry, and tables. At the threshold, where every tenth word differs, 0.42 of all
+# runs are common, and texts meet with a chance of 1 - (1 - 0.42^2)^24 = 0.99.
 SAMPLED_RUNS, TABLES = 2, 24
 # Texts only meet if the logarithms of their lengths fall into one step of a table's scale.
 LENGTH_STEP = 0.4
@@ -123,18 +122,18 @@ def edit_distance(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def edits_apart(a: np.ndarray, b: np.ndarray, runs_a: np.ndarray, runs_b: np.ndarray,
-                most: int) -> int:
+                order_b: np.ndarray, most: int) -> int:
     """How many word edits lie between two texts, or some number above `most`.
 
-    Common runs of words are aligned first, inside a band: none of them moves by more places than
-    there are edits. Only what lies between aligned runs is compared word by word.
+    `order_b` sorts `runs_b`. Common runs of words are aligned first, inside a band: none of them
+    moves by more places than there are edits. Only what lies between aligned runs is compared word
+    by word.
     """
-    _, at_a, at_b = np.intersect1d(runs_a, runs_b, assume_unique=True, return_indices=True)
-    near = np.abs(at_a - at_b) <= most
-    if not near.any():
+    found = order_b[np.minimum(np.searchsorted(runs_b, runs_a, sorter=order_b), len(runs_b) - 1)]
+    at_a = np.flatnonzero((runs_b[found] == runs_a) & (np.abs(found - np.arange(len(found))) <= most))
+    if not len(at_a):
         return most + 1
-    order = np.argsort(at_a[near])
-    at_a, at_b = at_a[near][order], at_b[near][order]
+    at_b = found[at_a]
     chain = longest_chain(at_b)
     at_a, at_b = at_a[chain], at_b[chain]
     width = min(RUN_WORDS, len(a), len(b))
@@ -143,11 +142,16 @@ def edits_apart(a: np.ndarray, b: np.ndarray, runs_a: np.ndarray, runs_b: np.nda
     edits = int(np.abs(step_a - step_b)[close].sum())
     gaps = [(at_a[i] + width, at_a[i + 1], at_b[i] + width, at_b[i + 1])
             for i in np.flatnonzero(~close)]
-    for x, y, u, v in [(0, at_a[0], 0, at_b[0]), *gaps,
-                       (at_a[-1] + width, len(a), at_b[-1] + width, len(b))]:
-        if edits + abs((y - x) - (v - u)) > most:
-            return most + 1
-        edits += edit_distance(a[x:y], b[u:v])
+    gaps += [(0, at_a[0], 0, at_b[0]), (at_a[-1] + width, len(a), at_b[-1] + width, len(b))]
+    between = [(a[x:y], b[u:v]) for x, y, u, v in gaps if y > x or v > u]
+    # Words that the other text does not have there need an edit each, which is quick to see.
+    if edits + sum(max(len(x) - np.isin(x, y).sum(), len(y) - np.isin(y, x).sum())
+                   for x, y in between) > most:
+        return most + 1
+    for x, y in between:
+        edits += edit_distance(x, y)
+        if edits > most:
+            break
     return edits
 
 
@@ -180,17 +184,19 @@ def link_block(block: pa.Table, similarity: float) -> pa.Table:
     codes, first = word_runs(words)
     own = [words.code[x:y] for x, y in zip(words.first, words.first[1:])]
     runs = [codes[x:y] for x, y in zip(first, first[1:])]
+    orders = [np.argsort(r) for r in runs]
     common, length = common_runs(codes, first), np.diff(words.first)
     longer = np.maximum(length[:, None], length[None, :])
     most = np.floor((1 - similarity) * longer + 1e-9)
-    # An edit changes at most as many runs as a run has words.
+    # An edit changes at most one word, and as many runs as a run has words.
     near = (common > 0) & (common >= longer - RUN_WORDS + 1 - RUN_WORDS * most)
+    near &= common_runs(*word_runs(words, 1)) >= longer - most
     if side.any():
         near &= side[:, None] != side[None, :]
     root = np.arange(len(ids))
     links = []
     for i, j in zip(*np.nonzero(np.triu(near, 1))):
-        if root[i] != root[j] and edits_apart(own[i], own[j], runs[i], runs[j],
+        if root[i] != root[j] and edits_apart(own[i], own[j], runs[i], runs[j], orders[j],
                                               int(most[i, j])) <= most[i, j]:
             links.append((ids[i], ids[j]))
             root[root == root[j]] = root[i]

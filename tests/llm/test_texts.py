@@ -92,7 +92,7 @@ def test_near_copies_are_grouped_like_by_brute_force(frame):
     for first in range(0, len(texts), 6):  # texts of different originals have no run in common
         words = [WORD.findall(t) for t in texts[first:first + 6]]
         links += [(first + i, first + j) for i in range(6) for j in range(i) if word_edits(
-            words[i], words[j]) <= 0.15 * max(len(words[i]), len(words[j]))]
+            words[i], words[j]) <= 0.1 * max(len(words[i]), len(words[j]))]
     rows = [(i, t, "x") for i, t in enumerate(texts + odd)]
     for block_rows in (1000, 4):  # whole buckets, and buckets in several blocks
         got = near_texts(frame(rows, DOCS), block_rows=block_rows).collect()
