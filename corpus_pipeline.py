@@ -22,11 +22,26 @@ from meteoflux.llm.toxicity import learn_grammar, score_documents
 from meteoflux.sources.tables import table_path
 
 
+OTHERS = "other columns"
+
+
+def set_apart(docs: DataFrame) -> DataFrame:
+    """doc_id, text and all other columns in one, so that no name clashes with an operator's."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(*others).alias(OTHERS))
+
+
+def put_back(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns that `set_apart` was given."""
+    return docs.select(*[F.col(c) if c in ("doc_id", "text") else F.col(f"`{OTHERS}`")[c].alias(c)
+                         for c in columns])
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below the toxicity threshold; null and empty texts stay."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
-    scored = score_documents(docs, learn_grammar(docs, labels))
-    return scored.where(F.col("score") < TOXIC_FROM).select(docs.columns)
+    scored = score_documents(set_apart(docs), learn_grammar(docs, labels))
+    return put_back(scored.where(F.col("score") < TOXIC_FROM), docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,17 +54,21 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    return find_contamination(docs, benchmark).where(F.col("n_hit") == 0).select(docs.columns)
+    found = find_contamination(set_apart(docs), benchmark)
+    return put_back(found.where(F.col("n_hit") == 0), docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents with e-mail addresses, IP addresses, card and phone numbers replaced, and
     n_chars counted anew where the text changed. A null text stays null."""
-    found = with_spans(docs, learn_detector(docs))
+    found = with_spans(set_apart(docs), learn_detector(docs))
     changed = F.size("spans") > 0
-    clean = found.withColumn("text", redact(F.col("text"), F.col("spans")))
-    return clean.withColumn("n_chars", F.when(changed, F.length("text").cast("long"))
-                            .otherwise(F.col("n_chars"))).select(docs.columns)
+    clean = found.withColumn("text", redact(F.col("text"), F.col("spans"))) \
+        .withColumn("changed", changed)
+    n_chars = F.when(F.col("changed"), F.length("text").cast("long")) \
+        .otherwise(F.col(f"`{OTHERS}`")["n_chars"])
+    return put_back(clean.withColumn(OTHERS, F.col(f"`{OTHERS}`").withField("n_chars", n_chars)),
+                    docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
