@@ -1,8 +1,8 @@
 """Format conversations as training text, and read turns and loss spans back from that text.
 
 Template: a run of turns with one role has a header line `### <role>`; every turn's text ends with
-a line `</turn>`. Lines of a text that look like one of the two get a backslash in front, and
-reading removes it again, so any text survives the round trip.
+a line `</turn>`. Inside texts these marks get a backslash after their first sign, as in `<\\/turn>`,
+so neither occurs there. Reading removes it again, so any text survives the round trip.
 """
 
 from __future__ import annotations
@@ -10,34 +10,44 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meteoflux.llm.totals import computed_once, running_totals
+
 HEADER = "### "
 TURN_END = "\n</turn>\n"
 
-# A control string at the start of a line, with the backslashes already in front of it.
-CONTROL_LINE = r"(?dm)^(\\*)(### |</turn>)"
-ESCAPED_LINE = r"(?dm)^\\(\\*)(### |</turn>)"
+# The first sign of a mark, which may already have backslashes after it.
+MARK = r"(<(?=\\*/turn>)|#(?=\\*## ))"
+ESCAPED_MARK = r"(<(?=\\+/turn>)|#(?=\\+## ))\\"
+# Signs that role names cannot hold as they are.
+ROLE_ESCAPES = {"%": "%25", "\n": "%0A", "<": "%3C", "#": "%23"}
+# Texts are cut into pieces of this many code points, to find a place in them quickly.
+PIECE = 4096
 # A header follows the end of a turn; texts cannot hold an unescaped end.
 BETWEEN_BLOCKS = r"(?<=\n</turn>\n)(?=### )"
 
 
 def escape_text(text: Column) -> Column:
-    """`text` with control strings at line starts escaped; null gives an empty text."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), CONTROL_LINE, r"\\$1$2")
+    """`text` with all marks of the template escaped; null gives an empty text."""
+    return F.regexp_replace(F.coalesce(text, F.lit("")), MARK, r"$1\\")
 
 
 def unescape_text(text: Column) -> Column:
     """The text that `escape_text` was given."""
-    return F.regexp_replace(text, ESCAPED_LINE, "$1$2")
+    return F.regexp_replace(text, ESCAPED_MARK, "$1")
 
 
 def escape_role(role: Column) -> Column:
-    """A role name on one line; null gives an empty name."""
-    return F.replace(F.replace(F.coalesce(role, F.lit("")), F.lit("%"), F.lit("%25")),
-                     F.lit("\n"), F.lit("%0A"))
+    """A role name on one line and without marks; null gives an empty name."""
+    role = F.coalesce(role, F.lit(""))
+    for sign, code in ROLE_ESCAPES.items():
+        role = F.replace(role, F.lit(sign), F.lit(code))
+    return role
 
 
 def unescape_role(role: Column) -> Column:
-    return F.replace(F.replace(role, F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
+    for sign, code in reversed(ROLE_ESCAPES.items()):
+        role = F.replace(role, F.lit(code), F.lit(sign))
+    return role
 
 
 def format_conversations(turns: DataFrame, loss_role: str = "assistant") -> DataFrame:
@@ -62,25 +72,21 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant") -> Data
     body = F.array_join(F.transform("blocks", lambda b: F.concat(
         F.lit(HEADER), b.role, F.lit("\n"), F.array_join(b.texts, TURN_END), F.lit(TURN_END))), "")
 
-    def add_text(state: Column, text: Column, counts: Column) -> Column:
-        end = state.position + F.length(text)
-        span = F.array(F.struct(state.position.alias("start"), end.alias("end")))
-        return F.struct((end + len(TURN_END)).alias("position"),
-                        F.when(counts, F.concat(state.spans, span)).otherwise(state.spans)
-                        .alias("spans"))
-
-    def add_block(state: Column, block: Column) -> Column:
-        header = F.length(block.role) + len(HEADER) + 1
-        opened = F.struct((state.position + header).alias("position"), state.spans.alias("spans"))
-        return F.aggregate(block.texts, opened,
-                           lambda s, text: add_text(s, text, block.role == loss_role))
-
-    nothing = F.struct(F.lit(0).alias("position"),
-                       F.lit(None).cast("array<struct<start:int,end:int>>").alias("spans"))
-    nothing = nothing.withField("spans", F.array().cast("array<struct<start:int,end:int>>"))
-    return grouped.withColumn("starts", starts).withColumn("blocks", merged).select(
-        "conv_id", body.alias("formatted"),
-        F.aggregate("blocks", nothing, add_block).spans.alias("loss_spans"))
+    # Of every text: the length of a header before it, its own length, and whether it counts.
+    sizes = F.flatten(F.transform("blocks", lambda b: F.transform(b.texts, lambda text, k: F.struct(
+        F.when(k == 0, F.length(b.role) + len(HEADER) + 1).otherwise(0).alias("header"),
+        F.length(text).alias("text"), (b.role == loss_role).alias("counts")))))
+    steps = F.transform("sizes", lambda s: (s.header + s.text + len(TURN_END)).cast("long"))
+    spans = F.transform(F.arrays_zip("sizes", "before"), lambda s: F.struct(
+        (s.before + s.sizes.header).cast("int").alias("start"),
+        (s.before + s.sizes.header + s.sizes.text).cast("int").alias("end"),
+        s.sizes.counts.alias("counts")))
+    counted = F.transform(F.filter("spans", lambda s: s.counts),
+                          lambda s: F.struct(s.start.alias("start"), s.end.alias("end")))
+    return grouped.withColumn("starts", starts).withColumn("blocks", merged) \
+        .select("conv_id", body.alias("formatted"), sizes.alias("sizes")) \
+        .withColumn("steps", steps).withColumn("before", running_totals(F.col("steps"))) \
+        .withColumn("spans", spans).select("conv_id", "formatted", counted.alias("loss_spans"))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -96,8 +102,13 @@ def read_turns(formatted: Column) -> Column:
 
 def loss_texts(formatted: Column, spans: Column) -> Column:
     """The unescaped texts under the loss mask, in order."""
-    return F.transform(spans, lambda s: unescape_text(
-        F.substr(formatted, s.start + 1, s.end - s.start)))
+    def text(pieces: Column, span: Column) -> Column:
+        first = F.floor(span.start / PIECE).cast("int")
+        near = F.array_join(F.slice(pieces, first + 1, F.floor(span.end / PIECE).cast("int") - first + 1), "")
+        return unescape_text(F.substr(near, span.start - first * PIECE + 1, span.end - span.start))
+
+    pieces = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    return computed_once(pieces, lambda p: F.transform(spans, lambda s: text(p, s)))
 
 
 def formatted_digests(turns: DataFrame, loss_role: str = "assistant") -> DataFrame:

@@ -1,10 +1,11 @@
-"""Find personal data in texts with exact rules and, for disguised forms, boosted trees.
+"""Find personal data in texts with exact rules and, for disguised forms and secrets, boosted trees.
 
 Exact rules give e-mail addresses, IP addresses, card numbers and phone numbers. Broader generators
-propose further spans, also overlapping ones, such as `name (at) site.org` or `10[.]0[.]0[.]1`.
-Trees learn from the plain candidates of the texts, which the rules can judge, what format and
-surroundings personal data has. They then judge the disguised ones by their plain form, with a
-threshold for each kind that is calibrated on candidates that the trees have not seen.
+propose further spans, also overlapping ones, such as `name (at) site.org`, `10[.]0[.]0[.]1` or the
+long value in `token = "..."`. Trees learn what format and surroundings personal data has: from the
+plain candidates of the texts, which the rules can judge, and for secrets such as access tokens and
+passwords, which no rule can judge, from made-up examples. They then judge the other candidates,
+with a threshold for each kind that is calibrated on candidates that the trees have not seen.
 Everything runs as Spark expressions inside one projection of the documents.
 """
 
@@ -15,12 +16,16 @@ from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflux.llm.staging import staged
+from meteoflux.llm.totals import running_totals
 
 KINDS = ["email", "ip", "card", "phone"]
+# Kinds of spans; only the trees find the last one.
+SPAN_KINDS = [*KINDS, "secret"]
+SECRET = SPAN_KINDS.index("secret")
 
 # The exact rules. A match starts where its first run of signs does or right after the last match,
 # which finds the same matches as trying every position, in linear time.
@@ -41,19 +46,29 @@ GENERATORS = {
     "ip": rf"(?<![0-9.])[0-9]{{1,4}}(?:{DOT}[0-9]{{1,4}}){{3}}(?![0-9.])",
     "card": r"(?<![0-9A-Za-z])[0-9]{3,7}(?:[\x20./_-]{0,2}[0-9]{2,7}){2,5}(?![0-9A-Za-z])",
     "phone": r"(?<![0-9A-Za-z])(?:\+|00|\(\+)[0-9](?:[\x20()./-]{0,3}[0-9]){6,16}(?![0-9A-Za-z])",
+    "secret": r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_-]{16,}+=*+",
 }
 GENERATOR_HINTS = {"email": r"@|[(\[]at[)\]]", "ip": r"[0-9](?:\.|\x20?[(\[])",
-                   "card": r"[0-9]{3}[\x20./_-]{0,2}[0-9]{2}", "phone": r"[0-9][\x20()./-]{0,3}[0-9]"}
+                   "card": r"[0-9]{3}[\x20./_-]{0,2}[0-9]{2}", "phone": r"[0-9][\x20()./-]{0,3}[0-9]",
+                   "secret": r"[A-Za-z0-9+/_-]{16}"}
 # Words near personal data, in English, German, French and Spanish.
 CUES = r"(?i)mail|kontakt|contact|phone|tel|call|anruf|appel|llam|card|karte|carte|tarjeta|host|server"
 CONTEXT = 24
+# Names that secrets are given, right before a value.
+SECRET_NAMES = ["token", "secret", "password", "passwd", "api_key", "apikey", "access-key", "bearer",
+                "private_key", "credential", "passwort", "clave", "contraseña", "jeton"]
+OTHER_NAMES = ["commit", "sha1", "checksum", "id", "file", "etag", "version", "see", "image", "the"]
+NAMED = rf"(?i)(?:{'|'.join(SECRET_NAMES)})s?[\x20\"']*(?:=>|:=|[:=])?[\x20\"']*$"
+# Made-up examples of secrets and of what looks like them.
+EXAMPLES = 4_000
 
 # Documents that candidates to learn from are drawn from, about.
 SAMPLED_DOCUMENTS = 20_000
 TREES, DEPTH = 12, 3
 # A kind's threshold lets this share of false candidates through on the calibration part at most.
 FALSE_SHARE = 0.01
-FEATURES = ["kind", "digits", "groups", "longest", "letters", "luhn", "octets", "cue", "edge"]
+FEATURES = ["kind", "digits", "groups", "longest", "letters", "luhn", "octets", "cue", "edge",
+            "named", "mixed"]
 
 
 def has_signs(text: Column) -> Column:
@@ -61,20 +76,6 @@ def has_signs(text: Column) -> Column:
     return text.rlike("[0-9@]") | text.contains("(at)") | text.contains("[at]")
 
 
-def running_totals(numbers: Column) -> Column:
-    """For each number of an array the sum of those before it. Blocks keep this near linear."""
-    size, nothing = 256, F.array(F.lit(0).cast("long"))
-    blocks = F.transform(
-        F.sequence(F.lit(0), F.floor((F.size(numbers) - 1) / size).cast("int")),
-        lambda b: F.aggregate(F.slice(numbers, b * size + 1, F.lit(size)), nothing,
-                              lambda sums, x: F.array_append(sums, F.element_at(sums, -1) + x)))
-    starts = F.aggregate(blocks, nothing, lambda sums, block: F.array_append(
-        sums, F.element_at(sums, -1) + F.element_at(block, -1)))
-    inside = F.transform(blocks, lambda block, b: F.transform(
-        F.slice(block, F.lit(1), F.size(block) - 1), lambda x: x + F.get(starts, b)))
-    return F.when(F.size(numbers) > 0, F.flatten(inside)).otherwise(F.array().cast("array<bigint>"))
-
-
 def with_matches(df: DataFrame, name: str, text: str, pattern: str, hint: str) -> DataFrame:
     """`df` with the array `name` of all matches (value, start, end), ends exclusive.
 
@@ -150,15 +151,15 @@ def with_candidates(documents: DataFrame, text: str) -> DataFrame:
     def candidates(kind: str) -> Column:
         return F.transform(f"maybe_{kind}", lambda m: F.struct(
             m.value.alias("value"), m.start.alias("start"), m.end.alias("end"),
-            F.lit(KINDS.index(kind)).alias("kind"), plain_form(m.value).alias("plain"),
+            F.lit(SPAN_KINDS.index(kind)).alias("kind"), plain_form(m.value).alias("plain"),
             F.substr(text, F.greatest(m.start - CONTEXT, F.lit(0)).cast("int") + 1,
                      F.least(m.start, F.lit(CONTEXT)).cast("int")).alias("around")))
 
-    for kind in KINDS:
+    for kind in SPAN_KINDS:
         documents = with_matches(documents, f"maybe_{kind}", text, GENERATORS[kind],
                                  GENERATOR_HINTS[kind])
-    return documents.withColumn("candidates", F.concat(*map(candidates, KINDS))) \
-        .drop(*[f"maybe_{kind}" for kind in KINDS])
+    return documents.withColumn("candidates", F.concat(*map(candidates, SPAN_KINDS))) \
+        .drop(*[f"maybe_{kind}" for kind in SPAN_KINDS])
 
 
 def features(candidate: Column) -> dict[str, Column]:
@@ -171,7 +172,9 @@ def features(candidate: Column) -> dict[str, Column]:
         "letters": F.length(F.regexp_replace(plain, "[^A-Za-z]", "")),
         "luhn": (F.length(digits) <= 19) & passes_luhn(F.right(digits, F.lit(19))),
         "octets": small_octets(plain), "cue": candidate.around.rlike(CUES),
-        "edge": candidate.around.rlike(r"\S$"),
+        "edge": candidate.around.rlike(r"\S$"), "named": candidate.around.rlike(NAMED),
+        # How often letters and digits take turns, which they rarely do in words and names.
+        "mixed": F.regexp_count(plain, F.lit("[A-Za-z][0-9]")),
     }
     return {name: F.coalesce(number[name].cast("double"), F.lit(0.0)) for name in FEATURES}
 
@@ -213,22 +216,55 @@ def read_tree(node) -> object:
             read_tree(node.rightChild()))
 
 
+def secret_examples(spark: SparkSession, number: int = EXAMPLES) -> DataFrame:
+    """Made-up texts with one long value each (text, is_secret): random values and readable ones,
+    after names of secrets and after other words. Only random values of secrets are secret."""
+    def draw(purpose: str, among: int) -> Column:
+        return F.pmod(F.xxhash64("id", F.lit(purpose)), F.lit(among)).cast("int")
+
+    def pick(purpose: str, values: list[str]) -> Column:
+        return F.get(F.array(*map(F.lit, values)), draw(purpose, len(values)))
+
+    digest = F.sha2(F.col("id").cast("string").cast("binary"), 256)
+    random = F.substr(F.when(draw("form", 2) == 0, digest).otherwise(F.base64(F.unhex(digest))),
+                      F.lit(1), draw("length", 25) + 20)
+    part = ["release", "example", "user", "north", "winter", "report", "your", "value", "page"]
+    readable = F.replace(F.concat_ws("-", *[pick(f"part {i}", part) for i in range(4)],
+                                     draw("number", 3000).cast("string")),
+                         F.lit("-"), pick("joint", ["-", "_", "/"]))
+    number_only = F.substr(F.conv(F.substr(digest, F.lit(1), F.lit(15)), 16, 10), F.lit(1), F.lit(16))
+    is_named, form = draw("named", 2) == 0, draw("value", 4)
+    value = F.when(form < 2, random).when(form == 2, readable).otherwise(number_only)
+    name = F.when(is_named, pick("name", SECRET_NAMES)).otherwise(pick("other", OTHER_NAMES))
+    quote = pick("quote", ["", '"', "'"])
+    text = F.concat(pick("lead", ["", "Set ", "and then ", "x; "]), name,
+                    pick("sign", [" = ", "=", ": ", " "]), quote, value, quote, F.lit(" end"))
+    return spark.range(number).select(text.alias("text"), (is_named & (form < 2)).alias("is_secret"))
+
+
 def learn_detector(documents: DataFrame, sample_size: int = SAMPLED_DOCUMENTS) -> Detector:
-    """Learn from the plain candidates in about `sample_size` documents, drawn by a hash.
+    """Learn from the plain candidates in about `sample_size` documents, drawn by a hash, and from
+    made-up examples of secrets.
 
-    The exact rules tell which of them are personal data. If these are all alike, no span is added.
+    The exact rules tell which candidates of their kinds are personal data. A kind whose candidates
+    are all alike gets no further spans.
     """
     share = min(1.0, sample_size / max(1, documents.count()))
-    texts = documents.where(F.pmod(F.xxhash64("doc_id", F.lit("personal data")), F.lit(1_000_000))
-                            < share * 1_000_000).select("text", has_signs(F.col("text")).alias("has_signs"))
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit("personal data")), F.lit(1_000_000))
+    texts = documents.where(drawn < share * 1_000_000) \
+        .select("text", F.lit(None).cast("boolean").alias("is_secret")) \
+        .unionByName(secret_examples(documents.sparkSession)) \
+        .withColumn("has_signs", has_signs(F.col("text")))
     # An outer explode: for a plain one Spark would search the texts again to skip empty arrays.
-    candidates = with_candidates(texts, "text").select(F.explode_outer("candidates").alias("c")) \
-        .where("c.plain = c.value")
+    candidates = with_candidates(texts, "text") \
+        .select("is_secret", F.explode_outer("candidates").alias("c")) \
+        .where("c.plain = c.value").where((F.col("c.kind") == SECRET) == F.col("is_secret").isNotNull())
     valid = F.lit(False)
     for i, kind in enumerate(KINDS):
         whole = F.col("c.value").rlike(rf"^(?:{RULES[kind]})$")
         valid = F.when(F.col("c.kind") == i, whole & is_valid(kind, F.col("c.value"))) \
             .otherwise(valid)
+    valid = F.coalesce("is_secret", valid)
     numbers = features(F.col("c"))
     rows = staged(candidates.select(
         *[numbers[name].alias(name) for name in FEATURES], valid.cast("double").alias("label"),
@@ -257,13 +293,15 @@ def with_spans(documents: DataFrame, detector: Detector) -> DataFrame:
 
     Positions count code points of `text` from 0, ends are exclusive. `base` has the matches of the
     exact rules, at most one of a kind at any place; `spans` adds accepted candidates that do not
-    overlap one of them. A null text is empty.
+    overlap one of them, and secrets that do not lie inside one. A null text is empty. Columns named
+    `base`, `spans`, `whole_text`, `has_signs` or `candidates` are replaced or dropped.
     """
     whole = documents.withColumn("whole_text", F.coalesce("text", F.lit(""))) \
         .withColumn("has_signs", has_signs(F.col("whole_text")))
     found = with_candidates(with_rule_spans(whole, "whole_text"), "whole_text")
-    free = F.filter("candidates", lambda c: ~F.exists(
-        "base", lambda b: (b.start < c.end) & (c.start < b.end)))
+    free = F.filter("candidates", lambda c: ~F.exists("base", lambda b: F.when(
+        c.kind == SECRET, (b.start <= c.start) & (c.end <= b.end))
+        .otherwise((b.start < c.end) & (c.start < b.end))))
     # Features are computed once for each candidate, not at every node of the trees.
     judged = F.transform(free, lambda c: F.struct(
         F.struct(c.start.alias("start"), c.kind.alias("kind"), c.end.alias("end")).alias("span"),
@@ -275,7 +313,7 @@ def with_spans(documents: DataFrame, detector: Detector) -> DataFrame:
 
 def span_list(spans: str) -> Column:
     """kind:start:end of every span, comma-joined."""
-    names = F.array(*map(F.lit, KINDS))
+    names = F.array(*map(F.lit, SPAN_KINDS))
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(
         ":", F.get(names, s.kind), s.start.cast("string"), s.end.cast("string"))), ",")
 
@@ -283,7 +321,7 @@ def span_list(spans: str) -> Column:
 def redact(text: Column, spans: Column) -> Column:
     """`text` with every span replaced by its kind in angle brackets; overlapping spans become one
     replacement, named after the first."""
-    names = F.array(*[F.lit(f"<{kind}>") for kind in KINDS])
+    names = F.array(*[F.lit(f"<{kind}>") for kind in SPAN_KINDS])
 
     def step(state: Column, span: Column) -> Column:
         between = F.substr(text, state.end.cast("int") + 1, (span.start - state.end).cast("int"))

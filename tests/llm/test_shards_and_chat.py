@@ -58,3 +58,21 @@ def test_adjacent_turns_of_a_role_share_a_header(frame):
     text = format_conversations(frame(rows, TURNS)).first()["formatted"]
     assert text == "### user\na\n</turn>\nb\n</turn>\n### assistant\nc\n</turn>\n"
     assert format_conversations(frame([], TURNS)).count() == 0
+
+
+def test_marks_only_stand_where_the_template_puts_them(frame):
+    texts = ["a </turn> b", "<\\/turn>", "#### x", "#\\## ### ", "</turn></turn>", "</turn", "<\\\\/turn>###  "]
+    rows = [(i, 0, "assi</turn>stant### ", t) for i, t in enumerate(texts)]
+    for r in format_conversations(frame(rows, TURNS)).collect():
+        assert r["formatted"].count("</turn>") == r["formatted"].count("### ") == 1
+    got = {r["conv_id"]: r["turns_sha256"] for r in formatted_digests(frame(rows, TURNS)).collect()}
+    assert got == {i: hashlib.sha256(f"{role}\n{t}\n".encode()).hexdigest() for i, _, role, t in rows}
+
+
+def test_loss_spans_of_a_long_conversation(frame):
+    rows = [(1, i, ("user", "assistant")[i % 2], f"{i} é😀 " * (i % 7)) for i in range(3000)]
+    got = format_conversations(frame(rows, TURNS)).first()
+    assert [got["formatted"][s["start"]:s["end"]] for s in got["loss_spans"]] == [
+        r[3] for r in rows if r[2] == "assistant"]
+    assert formatted_digests(frame(rows, TURNS)).first()["loss_sha256"] == hashlib.sha256(
+        "".join(r[3] for r in rows if r[2] == "assistant").encode()).hexdigest()

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from meteoflux.llm.byte_bpe import ByteBpe, encode_texts
 from meteoflux.llm.contamination import find_contamination
 from meteoflux.llm.near_texts import near_texts
-from meteoflux.llm.personal_data import (KINDS, Detector, learn_detector, redact, span_list,
-                                         with_spans)
+from meteoflux.llm.personal_data import (KINDS, SECRET, Detector, learn_detector, redact,
+                                         span_list, with_spans)
 from meteoflux.llm.toxicity import learn_grammar, score_documents
 
 DOCS = "doc_id long, text string, n_words string"  # the last name clashes with a result's
@@ -170,4 +170,25 @@ def test_disguised_personal_data_is_found_and_replaced(frame):
     hidden = frame([(0, "mail amy (at) home.net now, or amy@home.net", None)], DOCS)
     text = with_spans(hidden, detector).select(redact(F.col("text"), F.col("spans"))).first()[0]
     assert text == "mail <email> now, or <email>"
-    assert learn_detector(frame([], DOCS)).thresholds == {}
+    assert set(learn_detector(frame([], DOCS)).thresholds) == {SECRET}  # learned from examples
+
+
+def test_secrets_are_found_by_form_and_surroundings(frame):
+    rng = random.Random(6)  # all values are made up
+
+    def value(signs, n):
+        return "".join(rng.choice(signs) for _ in range(n)) + "7a8b9"
+
+    hexa, any_sign = "0123456789abcdef", "abcdefghijkmnopqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789"
+    secret = [(f'see {name} = "', value(signs, n)) for name in ("token", "password", "API_KEY")
+              for signs in (hexa, any_sign) for n in (20, 30, 40)]
+    harmless = [("commit ", value(hexa, 35)), ("token = ", "your-example-value-here-2024"),
+                ("page ", "north-winter-report-2023-final"), ("id: ", value(hexa, 27)), ("", "x" * 90_000 + "1")]
+    rows = [(i, f'{before}{v}" end', "x") for i, (before, v) in enumerate(secret + harmless)]
+    found = with_spans(frame(rows, DOCS), learn_detector(frame([], DOCS))) \
+        .select("doc_id", span_list("spans").alias("spans"), redact(F.col("text"), F.col("spans")).alias("clean"))
+    for r in found.collect():
+        before, v = (secret + harmless)[r["doc_id"]]
+        is_secret = r["doc_id"] < len(secret)
+        assert r["spans"] == (f"secret:{len(before)}:{len(before + v)}" if is_secret else ""), before + v[:60]
+        assert r["clean"] == f'{before}{"<secret>" if is_secret else v}" end'
