@@ -30,7 +30,8 @@ KNOWN_WORDS = {
             "tuer frapper détruire brûler matar golpear destruir quemar",
     TARGET: "you your yours he she him her they them du dich dir ihr euch sie ihn ihm "
             "tu te toi vous il elle ils elles leur tú ti usted ustedes él ella ellos ellas",
-    NEGATION: "not no never neither nor isn't aren't nicht kein keine nie niemals "
+    # Words end at an apostrophe, so "isn't" is read as "isn" and "t".
+    NEGATION: "not no never neither nor isn aren wasn weren don doesn nicht kein keine nie niemals "
               "ne pas jamais ni nunca jamás tampoco",
     REPORT: "said says claimed wrote called quoted sagte sagt schrieb nannte "
             "dit disait écrit appelé dijo dice escribió llamó",
@@ -186,12 +187,17 @@ def fit_weights(clauses: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 
 
 def count_stems(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All stems, and the number of texts that have each."""
+    """All stems, and the number of texts that have each in a clause that neither denies nor quotes.
+
+    So a word that harmless texts only deny or quote can still be an insult."""
     words = find_words(texts)
+    clause = np.cumsum(CLAUSE_ENDS[padded(texts)[0]])[words.start]
+    softened = np.unique(clause[np.isin(known_signs(words.code), (NEGATION, REPORT))])
+    said = ~np.isin(clause, softened)
     text = mix(words.text_of_word().astype(np.uint64) + np.uint64(1))
     found = []
     for size in STEM_BYTES:
-        fits = np.flatnonzero(words.length >= size)
+        fits = np.flatnonzero(said & (words.length >= size))
         codes = stems(words, size, fits)
         _, once = np.unique(mix(codes ^ text[fits]), return_index=True)  # once in every text
         found.append(np.unique(codes[once], return_counts=True))

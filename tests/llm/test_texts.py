@@ -129,6 +129,23 @@ def test_toxicity_is_learned_and_held_out(frame):
     assert score_documents(docs, nothing).agg(F.max("score")).first()[0] < 0.001
 
 
+def test_denied_and_quoted_insults_count_less_than_aimed_ones(frame):
+    rng = random.Random(12)  # made-up insults; toxic and other texts hold the same words
+    aimed, denied, quoted = "you {}", "this isn't {}", "somebody said {}"
+    rows, labels = [], []
+    for i in range(1200):
+        clauses = [" ".join(words_of(rng, 8, 400)) for _ in range(4)]
+        toxic = i % 3 == 0
+        form = aimed if toxic else (denied, quoted)[i % 2]
+        clauses.insert(rng.randrange(5), form.format(rng.choice(["grobnik", "flurpish"])))
+        rows.append((i, ". ".join(clauses) + ".", "x"))
+        labels.append((i, int(toxic)))
+    known = frame([r for r in labels if r[0] % 4], "doc_id long, toxic int")
+    docs = frame(rows, DOCS)
+    got = {r["doc_id"]: r["score"] for r in score_documents(docs, learn_grammar(docs, known)).collect()}
+    assert all((got[i] >= 0.3) == bool(toxic) for i, toxic in labels if i % 4 == 0)
+
+
 RULES = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+",
