@@ -17,7 +17,7 @@ from meteoflux.schemas import MESSAGE
 # Spark ignores files older than this before the newest file seen (7 days by default).
 NO_AGE_LIMIT = "36500d"
 # Input of one micro-batch unless told otherwise, so that a backlog is not one batch.
-BYTES_PER_TRIGGER = str(64 << 30)
+BYTES_PER_TRIGGER = 64 << 30
 OFFSETS_PER_TRIGGER = 500_000_000
 
 
@@ -46,25 +46,27 @@ def read_topic_kafka(spark: SparkSession, brokers: str, topic: str,
     return reader.load()
 
 
-def read_topic_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_topic_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                     max_bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
     """Stream landed message files (Parquet with the message schema); see `stream_files`."""
-    return stream_files(spark, path, MESSAGE, max_files_per_trigger)
+    return stream_files(spark, path, MESSAGE, max_files_per_trigger, max_bytes_per_trigger)
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None,
+                 max_bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
     """Stream landed Parquet files.
 
     `path` is a folder of files, or a single Parquet file, which is streamed from its
     folder with a file-name filter. Files are read however old they are: a backfill or a
     copy may bring files with dates long before those already read. A batch has at most
-    `max_files_per_trigger` files, or about BYTES_PER_TRIGGER if that is not given.
+    `max_files_per_trigger` files, or about `max_bytes_per_trigger` if that is not given.
     """
     reader = spark.readStream.schema(schema).option("maxFileAge", NO_AGE_LIMIT)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     else:
-        reader = reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     folder, name = os.path.split(path.rstrip("/"))
     if name.endswith(".parquet") and is_file(spark, path):
         return reader.option("pathGlobFilter", name).parquet(folder)

@@ -22,16 +22,19 @@ from meteoflux.sources.topic import land_readings, read_topic_files
 from meteoflux.streaming.ingest import run_ingest_files
 from meteoflux.streaming.store import TelemetryStore
 
+# Landed messages after which the serving figures are refreshed while a backlog is read.
+REFRESH_BYTES = 256 << 20
+
 
 def ingest_folder(spark: SparkSession, folder: str, with_history: bool = True,
-                  max_files_per_trigger: int | None = None, **job_args) -> TelemetryStore:
+                  **job_args) -> TelemetryStore:
     """Run the ingest job over `<folder>/weather_messages.parquet` on top of the folder's
     reading log and alert log (or on no history), in a new run folder."""
     root = new_run_folder(spark, "ingest")
     history = (table_path(folder, "reading_log"), table_path(folder, "alert_log")) \
         if with_history else (None, None)
     return run_ingest_files(spark, table_path(folder, "weather_messages"), root, *history,
-                            max_files_per_trigger=max_files_per_trigger, **job_args)
+                            **job_args)
 
 
 def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,9 +86,14 @@ def stream_serving_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_folder(spark, folder).serving_figures()
 
 
-def serving_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The serving figures as refreshed after each committed batch of the ingest run."""
-    return ingest_folder(spark, folder, max_files_per_trigger=1).kpis()
+def serving_refresh(spark: SparkSession, folder: str,
+                    refresh_bytes: int = REFRESH_BYTES) -> DataFrame:
+    """The serving figures as refreshed after each committed batch of the ingest run.
+
+    A batch is about `refresh_bytes` of landed messages, however many files they came in: every
+    batch has a fixed cost, so one for each small file would take most of the time.
+    """
+    return ingest_folder(spark, folder, max_bytes_per_trigger=refresh_bytes).kpis()
 
 
 def republish_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,6 +70,16 @@ def test_a_large_batch_is_written_by_several_tasks(spark, small):
     assert len(store.appended_readings().inputFiles()) > 2
 
 
+def test_figures_are_refreshed_by_volume_not_by_file(spark, small, scratch):
+    for name, files in (("weather_messages", 6), ("reading_log", 1), ("alert_log", 1)):
+        read_table(spark, small, name).repartition(files).write.parquet(f"{scratch}/{name}.parquet")
+    once = jobs.serving_refresh(spark, scratch).collect()
+    often = jobs.serving_refresh(spark, scratch, refresh_bytes=1).orderBy("batch_id").collect()
+    assert (len(once), len(often)) == (1, 6)
+    figures = ["total_readings", "global_average", "active_alerts", "has_alerts"]
+    assert [once[0][f] for f in figures] == [often[-1][f] for f in figures]
+
+
 def test_published_readings_stream_back(spark, small, scratch):
     log = read_table(spark, small, "reading_log")
     landed = land_readings(log.repartition(3), f"{scratch}/topic")
