@@ -7,6 +7,8 @@ The results must equal one clean run; the drills are how that is checked on real
 
 from __future__ import annotations
 
+import math
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,17 +21,27 @@ from meteoflux.streaming.ingest import start_ingest
 from meteoflux.streaming.store import TelemetryStore
 
 
+# Messages that one task lands at most, about.
+MESSAGES_PER_FILE = 1_000_000
+
+
 class InjectedFailure(RuntimeError):
     """Raised on purpose by a drill to stop a batch between two writes."""
 
 
-def land_messages(messages: DataFrame, folder: str, files: int) -> None:
-    """Write topic rows as `files` Parquet files, split by broker time ranges."""
-    messages.repartitionByRange(files, "timestamp", "partition", "offset").write.parquet(folder)
+def land_messages(messages: DataFrame, folder: str, batches: int,
+                  messages_per_file: int = MESSAGES_PER_FILE) -> int:
+    """Write topic rows as Parquet files, split by broker time ranges, for a stream of `batches`
+    batches. Returns the files of a batch, which grow in number with the messages, not in size."""
+    files = max(1, math.ceil(messages.count() / (batches * messages_per_file)))
+    messages.repartitionByRange(batches * files, "timestamp", "partition", "offset") \
+        .write.parquet(folder)
+    return files
 
 
-def _run(spark: SparkSession, path: str, root: str, folder: str, **job_args) -> TelemetryStore:
-    stream = read_topic_files(spark, path, max_files_per_trigger=1)
+def _run(spark: SparkSession, path: str, root: str, folder: str, files_per_batch: int,
+         **job_args) -> TelemetryStore:
+    stream = read_topic_files(spark, path, max_files_per_trigger=files_per_batch)
     query, job = start_ingest(spark, stream, root, table_path(folder, "reading_log"),
                               table_path(folder, "alert_log"), **job_args)
     try:
@@ -59,31 +71,34 @@ def _last_spark_commit(spark: SparkSession, checkpoint: str) -> str | None:
     return f"{checkpoint}/commits/{done[-1]}" if done else None
 
 
-def restart_run(spark: SparkSession, folder: str, files: int = 4) -> TelemetryStore:
+def restart_run(spark: SparkSession, folder: str, batches: int = 4,
+                messages_per_file: int = MESSAGES_PER_FILE) -> TelemetryStore:
     """Ingest the first half of the messages (by broker time), stop, let the rest
     arrive, force the last committed batch to be replayed, and restart."""
     root = new_run_folder(spark, "restart")
     messages = read_table(spark, folder, "weather_messages")
     middle = messages.agg(F.percentile_approx("timestamp", 0.5)).first()[0]
-    half = max(1, files // 2)
-    land_messages(messages.where(F.col("timestamp") < F.lit(middle)), f"{root}/landing/a", half)
-    _run(spark, f"{root}/landing/*", root, folder)
-    land_messages(messages.where(F.col("timestamp") >= F.lit(middle)), f"{root}/landing/b",
-                  files - half)
+    half = max(1, batches // 2)
+    files = land_messages(messages.where(F.col("timestamp") < F.lit(middle)), f"{root}/landing/a",
+                          half, messages_per_file)
+    _run(spark, f"{root}/landing/*", root, folder, files)
+    files = land_messages(messages.where(F.col("timestamp") >= F.lit(middle)), f"{root}/landing/b",
+                          batches - half, messages_per_file)
     last = _last_spark_commit(spark, f"{root}/checkpoint")
     if last is not None:
         # Only this drill's own checkpoint file: Spark then runs that batch again.
         _delete_own_file(spark, last)
-    return _run(spark, f"{root}/landing/*", root, folder)
+    return _run(spark, f"{root}/landing/*", root, folder, files)
 
 
-def failure_run(spark: SparkSession, folder: str, files: int = 3,
-                fail_batch: int = 0) -> TelemetryStore:
+def failure_run(spark: SparkSession, folder: str, batches: int = 3, fail_batch: int = 0,
+                messages_per_file: int = MESSAGES_PER_FILE) -> TelemetryStore:
     """Fail a batch (the first from `fail_batch` on that writes anything) after its first writes
     and before its metrics and its commit, then restart. Raises if messages were stored without
     the failure."""
     root = new_run_folder(spark, "failure")
-    land_messages(read_table(spark, folder, "weather_messages"), f"{root}/landing/all", files)
+    files = land_messages(read_table(spark, folder, "weather_messages"), f"{root}/landing/all",
+                          batches, messages_per_file)
 
     failed = []
 
@@ -93,13 +108,13 @@ def failure_run(spark: SparkSession, folder: str, files: int = 3,
             raise InjectedFailure(f"drill failure after the {stage} write of batch {batch_id}")
 
     try:
-        store = _run(spark, f"{root}/landing/*", root, folder, on_stage=fail)
+        store = _run(spark, f"{root}/landing/*", root, folder, files, on_stage=fail)
         if len(store.commits()) > 1:
             raise RuntimeError("the drill stored batches without making one fail")
     except StreamingQueryException as e:
         if "drill failure" not in str(e):
             raise
-    return _run(spark, f"{root}/landing/*", root, folder)
+    return _run(spark, f"{root}/landing/*", root, folder, files)
 
 
 def ingest_restart(spark: SparkSession, folder: str) -> DataFrame:

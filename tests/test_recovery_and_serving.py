@@ -49,6 +49,22 @@ def test_recovery_equals_a_clean_run(spark, small):
         assert content(store.metrics(), averages) == content(clean.metrics(), averages)
 
 
+def test_drills_land_more_files_not_larger_ones(spark, small, scratch):
+    messages = read_table(spark, small, "weather_messages")
+    files = drills.land_messages(messages, f"{scratch}/landed", 2, messages_per_file=500)
+    landed = spark.read.parquet(f"{scratch}/landed")
+    sizes = [r["count"] for r in landed.groupBy("_metadata.file_path").count().collect()]
+    assert len(sizes) == 2 * files and max(sizes) < 2 * 500 and sum(sizes) == messages.count()
+
+
+def test_recovery_with_several_files_a_batch(spark, small):
+    clean = content(jobs.ingest_folder(spark, small).appended_readings())
+    for run, batches in ((drills.failure_run, 3),):
+        store = run(spark, small, messages_per_file=500)
+        assert len(store.commits()) == 1 + batches  # the history and every batch
+        assert content(store.appended_readings()) == clean
+
+
 def test_appending_a_batch_again_changes_nothing(spark, small, scratch):
     store = batch_jobs.append_batch(spark, small, root=scratch)
     readings, alerts = store.reading_log(), store.alert_log()
