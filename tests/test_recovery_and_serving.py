@@ -59,7 +59,7 @@ def test_drills_land_more_files_not_larger_ones(spark, small, scratch):
 
 def test_recovery_with_several_files_a_batch(spark, small):
     clean = content(jobs.ingest_folder(spark, small).appended_readings())
-    for run, batches in ((drills.failure_run, 3),):
+    for run, batches in ((drills.restart_run, 4), (drills.failure_run, 3)):
         store = run(spark, small, messages_per_file=500)
         assert len(store.commits()) == 1 + batches  # the history and every batch
         assert content(store.appended_readings()) == clean
