@@ -11,7 +11,7 @@ from meteoflux.config import (FREEZE_LABEL, HEAT_LABEL, LATEST_ALERTS_N, LATEST_
                               RECENT_LOG_N, TREND_N)
 from meteoflux.functions.display import format_event_time, reading_report
 from meteoflux.functions.payloads import default_event_time
-from meteoflux.operators.messages import decode_messages, one_per_position
+from meteoflux.operators.messages import decode_messages, one_per_position, spread_positions
 from meteoflux.operators.metrics import averages_and_counts
 from meteoflux.operators.ranking import newest
 from meteoflux.operators.views import latest_alerts, latest_readings, metrics_by_city
@@ -170,6 +170,6 @@ def reading_feed(spark: SparkSession, folder: str, as_of: str = "2024-03-31 23:5
                      shown.alias("shown_time"))
     lines = lines.withColumn("report", reading_report(F.col("city"), F.col("temperature"),
                                                       F.col("shown_time")))
-    return one_per_position(land_stream(spark, lines, "feed"))
+    return one_per_position(spread_positions(land_stream(spark, lines, "feed")))
 
 

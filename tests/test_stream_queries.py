@@ -3,8 +3,10 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from meteoflux.operators import views
+from meteoflux.operators.messages import one_per_position, spread_positions
 from meteoflux.operators.metrics import city_averages
 from meteoflux.plans import logs, topic
 from meteoflux.sources.tables import read_table
@@ -137,3 +139,12 @@ def test_feed_lines_for_hand_made_messages(spark, scratch):
         2: "City: None | Temperature: 1.0 C | Timestamp: 2023-11-14 22:13:20",
         3: "City: None | Temperature: None C | Timestamp: 2024-03-31 23:59:59",
     }
+
+
+def test_copies_are_found_in_tasks_of_bounded_size(spark, small):
+    messages = read_table(spark, small, "weather_messages")
+    spread = spread_positions(messages.union(messages), rows_per_task=100)
+    kept = one_per_position(spread)
+    sizes = [r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == messages.select("topic", "partition", "offset").distinct().count()
+    assert len(sizes) > sum(sizes) / 100 and max(sizes) < 100
