@@ -158,7 +158,7 @@ def land_stream(spark: SparkSession, stream: DataFrame, purpose: str) -> DataFra
 def read_topic(spark: SparkSession, folder: str) -> DataFrame:
     """The topic read as a stream from its earliest position, one row per position."""
     stream = read_topic_files(spark, table_path(folder, "weather_messages"))
-    return one_per_position(land_stream(spark, stream, "topic"))
+    return one_per_position(spread_positions(land_stream(spark, stream, "topic")))
 
 
 def reading_feed(spark: SparkSession, folder: str, as_of: str = "2024-03-31 23:59:59") -> DataFrame:
