ingest_failure_recovery: find runs of offsets in one pass over a batch

Symptom: After a batch whose offsets have gaps, recording the stored positions took as long as storing its readings.
Evidence: For a batch of 1.2 million messages that one write scanned the cached batch 9 times and read 9.8 million rows from shuffles; two anti-joins of the positions with themselves caused it.
Fix: Runs are found with a rank inside blocks of 4096 offsets, so positions are shuffled once and a hot partition spreads over many tasks; the small table of partitions is broadcast.
Effect: at 1 GB of input CPU 2705 -> 2060 s, shuffle 9.58 -> 7.04 GB, spill 0.00 -> 0.00 GB, read 26.73 -> 17.62 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 12906 -> 8337 s, shuffle 57.80 -> 41.33 GB, spill 1.78 -> 1.02 GB, read 160.02 -> 100.85 GB, longest task 44 -> 43 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2156 -> 2110 s, shuffle 8.13 -> 7.03 GB, spill 0.00 -> 0.00 GB, read 20.74 -> 17.59 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -14,26 +14,24 @@ from meteoflux.config import BROADCAST_ROW_LIMIT
 from meteoflux.operators.joins import join_small
 
 PART = ["topic", "partition"]
+# Consecutive offsets of a partition that one task sorts together.
+OFFSETS_PER_BLOCK = 1 << 12
 
 
 def to_ranges(positions: DataFrame) -> DataFrame:
-    """Maximal runs of consecutive offsets of distinct positions, as
-    (topic, partition, first_offset, last_offset).
+    """Maximal runs of consecutive offsets, as (topic, partition, first_offset, last_offset).
+    A position that comes several times counts once.
 
-    A run starts at an offset whose predecessor is absent and ends at one whose
-    successor is absent; both are anti-joins hashed on the full position, so a hot
-    partition spreads over all tasks. Only the run ends (few) are paired by order.
+    Runs are found in blocks of `OFFSETS_PER_BLOCK` offsets: along a run, an offset and its rank
+    in the block grow together. The positions are read and shuffled once, and a hot partition
+    spreads over as many tasks as it has blocks. Only the runs (few) then meet at block borders.
     """
-    p = positions.select(*PART, "offset")
-    nxt = p.select(*PART, (F.col("offset") + 1).alias("offset"))
-    prv = p.select(*PART, (F.col("offset") - 1).alias("offset"))
-    starts = p.join(nxt, PART + ["offset"], "left_anti").withColumnRenamed("offset", "first_offset")
-    ends = p.join(prv, PART + ["offset"], "left_anti").withColumnRenamed("offset", "last_offset")
-    by_start = Window.partitionBy(*PART).orderBy("first_offset")
-    by_end = Window.partitionBy(*PART).orderBy("last_offset")
-    starts = starts.withColumn("_k", F.row_number().over(by_start))
-    ends = ends.withColumn("_k", F.row_number().over(by_end))
-    return starts.join(ends, PART + ["_k"]).select(*PART, "first_offset", "last_offset")
+    in_block = Window.partitionBy(*PART, "_block").orderBy("offset")
+    runs = positions.select(*PART, "offset", F.expr(f"offset div {OFFSETS_PER_BLOCK}").alias("_block")) \
+        .withColumn("_run", F.col("offset") - F.dense_rank().over(in_block)) \
+        .groupBy(*PART, "_block", "_run").agg(F.min("offset").alias("first_offset"),
+                                              F.max("offset").alias("last_offset"))
+    return merge_ranges(runs.select(*PART, "first_offset", "last_offset"))
 
 
 def batch_ranges(positions: DataFrame) -> DataFrame:
@@ -49,7 +47,8 @@ def batch_ranges(positions: DataFrame) -> DataFrame:
     spans = offset_spans(p)
     whole = F.col("_n") == F.col("last_offset") - F.col("first_offset") + 1
     simple = spans.where(whole).select(*PART, "first_offset", "last_offset")
-    broken = spans.where(~whole).select(*PART)
+    # One row per topic partition; without the broadcast, a join would gather a hot partition in a task.
+    broken = F.broadcast(spans.where(~whole).select(*PART))
     return simple.unionByName(to_ranges(p.join(broken, PART, "left_semi")))
 
 

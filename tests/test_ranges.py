@@ -2,7 +2,8 @@
 
 import random
 
-from meteoflux.operators.ranges import batch_ranges, drop_seen, merge_ranges, to_ranges
+from meteoflux.operators.ranges import (OFFSETS_PER_BLOCK, batch_ranges, drop_seen, merge_ranges,
+                                         to_ranges)
 
 POS = "topic string, partition int, offset bigint"
 RANGE = "topic string, partition int, first_offset bigint, last_offset bigint"
@@ -49,3 +50,25 @@ def test_batch_ranges_mixes_contiguous_and_broken_partitions(spark):
     positions += [("u", 2, 7)]
     got = sorted(map(tuple, batch_ranges(spark.createDataFrame(positions, POS)).collect()))
     assert got == brute_ranges(positions)
+
+
+def test_runs_are_found_in_one_pass_over_the_positions(spark):
+    positions = spark.createDataFrame([("t", 0, 1), ("t", 0, 2), ("t", 0, 4)], POS)
+    plan = to_ranges(positions)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") == 1
+
+
+def test_runs_cross_block_borders_and_count_repeated_positions_once(spark):
+    edge = OFFSETS_PER_BLOCK
+    positions = [("t", 0, o) for o in range(edge - 3, edge + 3)]
+    positions += [("t", 0, edge - 2), ("t", 0, edge), ("t", 0, 3 * edge), ("t", 1, edge), ("t", 1, edge)]
+    for found in (to_ranges, batch_ranges):
+        got = sorted(map(tuple, found(spark.createDataFrame(positions, POS)).collect()))
+        assert got == [("t", 0, edge - 3, edge + 2), ("t", 0, 3 * edge, 3 * edge), ("t", 1, edge, edge)]
+
+
+def test_positions_without_a_topic_are_never_seen(spark):
+    rows = spark.createDataFrame([(None, 0, 1), (None, 0, 3), ("t", 0, 1), ("t", 0, 3)], POS)
+    got = sorted(map(tuple, drop_seen(rows, batch_ranges(rows)).collect()))
+    assert got == [(None, 0, 1), (None, 0, 3)]
+    assert batch_ranges(rows.limit(0)).count() == 0
